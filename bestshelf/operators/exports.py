@@ -68,17 +68,20 @@ def csv_records(rows: DataFrame) -> DataFrame:
         *[null_if_missing(c).alias(c) for c in LISTING_TEXT])
 
 
-def winning_files(rows: DataFrame) -> DataFrame:
-    """Per (dataset, export_minute) the file the lake keeps.
+def winning_files(rows: DataFrame, minute: str = "export_minute") -> DataFrame:
+    """Per (dataset, minute) the file the lake keeps: latest write, then greatest path.
 
-    Columns: dataset, export_minute, file_path, file_modified_at.
+    ``minute`` is ``export_minute`` (the folder minute) or ``run_minute``
+    (the write time truncated to the minute).  Columns: dataset, the
+    minute, file_path, file_modified_at.
     """
     files = (rows.groupBy("file_path")
              .agg(F.max("file_modified_at").alias("file_modified_at")))
-    files = with_file_columns(files)
-    best = (files.groupBy("dataset", "export_minute")
+    files = with_file_columns(files).withColumn(
+        "run_minute", F.date_trunc("minute", "file_modified_at"))
+    best = (files.groupBy("dataset", minute)
             .agg(F.max(F.struct("file_modified_at", "file_path")).alias("w")))
-    return best.select("dataset", "export_minute", F.col("w.file_path").alias("file_path"),
+    return best.select("dataset", minute, F.col("w.file_path").alias("file_path"),
                        F.col("w.file_modified_at").alias("file_modified_at"))
 
 
@@ -89,13 +92,16 @@ def minute_parts(ts) -> list:
             (("yyyy", "year"), ("MM", "month"), ("dd", "day"), ("HH", "hour"), ("mm", "minute"))]
 
 
+def landed_values() -> list:
+    """row_index, rank (integer or null) and the text fields with tokens as null."""
+    return [F.expr("try_cast(index_text AS BIGINT)").alias("row_index"),
+            whole_number("rank").alias("rank"),
+            *[null_if_missing(c).alias(c) for c in ("name", "original_price", "sale_price")]]
+
+
 def lake_rows(lines: DataFrame, minute_col: str = "export_minute") -> DataFrame:
     """Listing lines in the lake's shape (rank as an integer, tokens as null)."""
-    return lines.select(
-        "dataset", *minute_parts(minute_col), "line_no",
-        F.expr("try_cast(index_text AS BIGINT)").alias("row_index"),
-        whole_number(null_if_missing("rank")).alias("rank"),
-        *[null_if_missing(c).alias(c) for c in ("name", "original_price", "sale_price")])
+    return lines.select("dataset", *minute_parts(minute_col), "line_no", *landed_values())
 
 
 def landed_lines(rows: DataFrame) -> DataFrame:
@@ -105,6 +111,16 @@ def landed_lines(rows: DataFrame) -> DataFrame:
     return with_file_columns(lines)
 
 
+def run_minute_lines(rows: DataFrame) -> DataFrame:
+    """Lines of the file landing last per (stem, minute of its write time).
+
+    Adds ``run_minute``: the file's modification time truncated to the minute.
+    """
+    winners = winning_files(rows, "run_minute").select("file_path", "run_minute")
+    lines = distinct_lines(rows).join(winners, "file_path")
+    return with_file_columns(lines)
+
+
 def landed_rows(rows: DataFrame) -> DataFrame:
     """What the lake holds after landing every export file (lake columns)."""
     return lake_rows(landed_lines(rows))
