@@ -20,6 +20,10 @@ def normal_form_text(value):
     return " ".join(unicodedata.normalize("NFC", value).split())
 
 
-@pandas_udf("string")
-def normal_form(names: pd.Series) -> pd.Series:
+def _normal_forms(names: pd.Series) -> pd.Series:
     return names.map(normal_form_text, na_action="ignore")
+
+
+def normal_form(column):
+    """Column of normal forms (built on call, so importing needs no session)."""
+    return pandas_udf(_normal_forms, "string")(column)

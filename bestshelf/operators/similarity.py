@@ -9,16 +9,24 @@ defaults (r=8, b=30) find pairs at s = 0.8 with probability above 0.99 while
 pairs below 0.5 rarely become candidates.  Every candidate's exact Jaccard is
 computed from the gram sets, so returned pairs carry exact values.
 
-All of it is Column expressions: hashing uses ``xxhash64`` with the hash
-index as a seed inside higher-order functions, and candidates come from an
-equi-join on (band, band hash).
+Signatures are computed with numpy in one ``mapInArrow`` pass over the
+distinct names (see ``minhash_bands``); candidates come from an equi-join
+on (band, band key), and the exact Jaccard is computed with Spark's array
+functions on the candidate pairs only.
 """
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestshelf.operators import minhash_bands
+
+cloudpickle.register_pickle_by_value(sys.modules[minhash_bands.__name__])
+
 
 def gram_set(name, n: int = 3) -> F.Column:
     """Distinct character n-grams of a name; short names give [name]."""
@@ -35,27 +43,18 @@ def jaccard(a, b) -> F.Column:
 
 
 def near_duplicate_pairs(names: DataFrame, name_col: str = "name", threshold: float = 0.8,
-                         rows_per_band: int = 8, bands: int = 30) -> DataFrame:
+                         rows_per_band: int = 8, bands: int = 30, seed: int = 11) -> DataFrame:
     """Pairs (name_a < name_b) of distinct names with gram Jaccard >= threshold."""
     distinct = (names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull())
-                .distinct().withColumn("grams", gram_set("name")))
-    n_hashes = rows_per_band * bands
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-        lambda k: F.array_min(F.transform("grams", lambda g: F.xxhash64(k, g))))
-    signed = distinct.withColumn("sig", signature)
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)).alias("key"))
-        for b in range(bands)])
-    banded = signed.select("name", F.explode(band_keys).alias("bk")).select(
-        "name", F.col("bk.band").alias("band"), F.col("bk.key").alias("key"))
+                .distinct())
+    banded = distinct.mapInArrow(minhash_bands.make_band_keys(rows_per_band, bands, seed),
+                                 minhash_bands.BAND_SCHEMA)
     left = banded.select(F.col("name").alias("name_a"), "band", "key")
     right = banded.select(F.col("name").alias("name_b"), "band", "key")
     candidates = (left.join(right, ["band", "key"])
                   .where(F.col("name_a") < F.col("name_b"))
                   .select("name_a", "name_b").distinct())
-    grams = distinct.select("name", "grams")
+    grams = distinct.withColumn("grams", gram_set("name"))
     scored = (candidates
               .join(grams.select(F.col("name").alias("name_a"), F.col("grams").alias("ga")), "name_a")
               .join(grams.select(F.col("name").alias("name_b"), F.col("grams").alias("gb")), "name_b")

@@ -253,3 +253,128 @@ def consensus_ranking(spark: SparkSession, data_dir: str, start: str | None = No
             .withColumn("consensus_rank", F.row_number().over(w).cast("long"))
             .select("dataset", "consensus_rank", "name", "points", "appearances", "snapshots",
                     "mean_rank", "best_rank"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+def _landed_sql():
+    from bestshelf.plans.exports import LANDED_LINES_SQL, _LANDED_VALUES_SQL
+    return f"SELECT dataset, export_minute, line_no, {_LANDED_VALUES_SQL} FROM ({LANDED_LINES_SQL})"
+
+
+def _amount_sql(col):
+    from bestshelf.plans.exports import _amount_sql as amount
+    return amount(col)
+
+
+LANDED_SNAPSHOT_ROWS_SQL = _landed_sql()
+
+_SNAPSHOT_CTES = f"""
+r AS ({LANDED_SNAPSHOT_ROWS_SQL}),
+snaps AS (SELECT DISTINCT dataset, export_minute FROM r),
+p AS (SELECT dataset, export_minute,
+             lag(export_minute) OVER (PARTITION BY dataset ORDER BY export_minute) AS prev_minute
+      FROM snaps),
+nr AS (SELECT dataset, export_minute, name, min(rank) AS rank FROM r
+       WHERE name IS NOT NULL AND rank IS NOT NULL GROUP BY ALL)"""
+
+RANK_MOVEMENT_SQL = f"""
+WITH {_SNAPSHOT_CTES}
+SELECT c.dataset, c.export_minute, p.prev_minute, c.name, q.rank AS prev_rank, c.rank,
+       q.rank - c.rank AS rank_change
+FROM nr c JOIN p USING (dataset, export_minute)
+JOIN nr q ON q.dataset = c.dataset AND q.export_minute = p.prev_minute AND q.name = c.name
+"""
+
+NEW_AND_DROPPED_ITEMS_SQL = f"""
+WITH {_SNAPSHOT_CTES}
+SELECT c.dataset, c.export_minute, c.name, 'entered' AS change, c.rank
+FROM nr c JOIN p USING (dataset, export_minute)
+WHERE p.prev_minute IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM nr q WHERE q.dataset = c.dataset AND q.export_minute = p.prev_minute
+                       AND q.name = c.name)
+UNION ALL
+SELECT p.dataset, p.export_minute, q.name, 'dropped', q.rank
+FROM p JOIN nr q ON q.dataset = p.dataset AND q.export_minute = p.prev_minute
+WHERE NOT EXISTS (SELECT 1 FROM nr c WHERE c.dataset = p.dataset
+                  AND c.export_minute = p.export_minute AND c.name = q.name)
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH r AS ({LANDED_SNAPSHOT_ROWS_SQL}),
+a AS (SELECT name, dataset, export_minute, CAST(export_minute AS DATE) AS day,
+             {_amount_sql('sale_price')} AS amount FROM r),
+s AS (SELECT * FROM a WHERE name IS NOT NULL AND amount IS NOT NULL),
+last_minute AS (SELECT name, day, max(export_minute) AS m FROM s GROUP BY ALL),
+closing AS (SELECT s.name, s.day, min(s.amount) AS last_sale
+            FROM s JOIN last_minute l ON s.name = l.name AND s.day = l.day AND s.export_minute = l.m
+            GROUP BY ALL)
+SELECT s.name, s.day, min(amount) AS min_sale, max(amount) AS max_sale,
+       any_value(c.last_sale) AS last_sale, count(DISTINCT (s.dataset, s.export_minute)) AS snapshots
+FROM s JOIN closing c ON s.name = c.name AND s.day = c.day GROUP BY s.name, s.day
+"""
+
+DISCOUNT_DEPTH_SQL = f"""
+WITH r AS ({LANDED_SNAPSHOT_ROWS_SQL}),
+a AS (SELECT dataset, CAST(export_minute AS DATE) AS day, {_amount_sql('original_price')} AS o,
+             {_amount_sql('sale_price')} AS s FROM r)
+SELECT dataset, day, count(*) AS rows,
+       count(*) FILTER (WHERE o IS NOT NULL AND s IS NOT NULL) AS priced_rows,
+       count(*) FILTER (WHERE o IS NOT NULL AND s IS NOT NULL AND s < o AND o > 0) AS discounted_rows,
+       avg(100.0 * (o - s) / o) FILTER (WHERE o IS NOT NULL AND s IS NOT NULL AND s < o AND o > 0)
+         AS avg_discount_pct
+FROM a GROUP BY ALL
+"""
+
+CROSS_CATEGORY_ITEMS_SQL = f"""
+WITH r AS ({LANDED_SNAPSHOT_ROWS_SQL})
+SELECT name, list_sort(list(DISTINCT dataset)) AS datasets,
+       CAST(count(DISTINCT dataset) AS INTEGER) AS dataset_count,
+       min(rank) FILTER (WHERE dataset = '{OVERALL_DATASET}') AS best_overall_rank
+FROM r WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT dataset) >= 2
+"""
+
+TOP10_DWELL_SQL = f"""
+WITH {_SNAPSHOT_CTES},
+n AS (SELECT dataset, count(*) AS snapshots FROM snaps GROUP BY dataset),
+t AS (SELECT dataset, name, count(*) AS top10_snapshots, min(export_minute) AS first_top10,
+             max(export_minute) AS last_top10 FROM nr WHERE rank <= 10 GROUP BY ALL)
+SELECT t.dataset, t.name, t.top10_snapshots, n.snapshots,
+       t.top10_snapshots / n.snapshots AS share, t.first_top10, t.last_top10
+FROM t JOIN n USING (dataset)
+"""
+
+_KEYWORD_HIT = """(name IS NOT NULL AND EXISTS (
+  SELECT 1 FROM food_keywords k WHERE k.active AND contains(name, k.keyword)))"""
+
+FOOD_SHARE_BY_DAY_SQL = f"""
+WITH r AS ({LANDED_SNAPSHOT_ROWS_SQL})
+SELECT dataset, CAST(export_minute AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE {_KEYWORD_HIT}) AS food_rows,
+       count(*) FILTER (WHERE {_KEYWORD_HIT}) / count(*) AS share
+FROM r GROUP BY ALL
+"""
+
+NAME_NORMAL_FORM_GROUPS_SQL = """
+WITH d AS (SELECT DISTINCT file_path, line_no, name FROM export_rows),
+r AS (SELECT name FROM d WHERE name NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN',
+      '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a',
+      'nan', 'null')),
+n AS (SELECT name, trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g')) AS normal_form FROM r)
+SELECT normal_form, list_sort(list(DISTINCT name)) AS variants, count(*) AS rows
+FROM n GROUP BY normal_form HAVING count(DISTINCT name) >= 2
+"""
+
+NEAR_DUPLICATE_PAIRS_SQL = f"""
+WITH r AS ({LANDED_SNAPSHOT_ROWS_SQL}),
+n AS (SELECT DISTINCT name FROM r WHERE name IS NOT NULL),
+g AS (SELECT name, CASE WHEN length(name) < 3 THEN [name]
+                        ELSE list_distinct([substring(name, i, 3) FOR i IN range(1, length(name) - 1)])
+                   END AS grams FROM n)
+SELECT a.name AS name_a, b.name AS name_b,
+       len(list_intersect(a.grams, b.grams)) / len(list_distinct(list_concat(a.grams, b.grams)))
+         AS jaccard
+FROM g a JOIN g b ON a.name < b.name
+WHERE len(list_intersect(a.grams, b.grams))
+      >= 0.8 * len(list_distinct(list_concat(a.grams, b.grams)))
+"""
