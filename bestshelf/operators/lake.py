@@ -27,31 +27,47 @@ from bestshelf.operators.exports import LAKE_COLUMNS, PARTITION_COLUMNS
 cloudpickle.register_pickle_by_value(sys.modules[parquet_footers.__name__])
 
 LAKE_PARTITIONS = (*PARTITION_COLUMNS, "dataset")
-LAKE_SCHEMA = T.StructType([
-    T.StructField("line_no", T.LongType()),
-    T.StructField("row_index", T.LongType()),
-    T.StructField("rank", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("original_price", T.StringType()),
-    T.StructField("sale_price", T.StringType()),
-    *[T.StructField(c, T.StringType()) for c in LAKE_PARTITIONS],
-])
-
-
-def _spread_for_write(rows: DataFrame, order_col: str = "line_no") -> DataFrame:
+_VALUE_TYPES = {
+    "line_no": T.LongType(),
+    "row_index": T.LongType(),
+    "rank": T.LongType(),
+    "name": T.StringType(),
+    "original_price": T.StringType(),
+    "sale_price": T.StringType(),
+}
+# Lake of landed export files: keyed by line number.
+EXPORT_LAKE_COLUMNS = LAKE_COLUMNS
+# Lake of extracted captures: keyed by the dense row index.
+CAPTURE_LAKE_COLUMNS = ("dataset", *PARTITION_COLUMNS, "row_index", "rank", "name",
+                        "original_price", "sale_price")
+
+
+def lake_schema(columns=EXPORT_LAKE_COLUMNS) -> T.StructType:
+    """Declared read schema: value columns, then partition columns as text."""
+    values = [c for c in columns if c not in LAKE_PARTITIONS]
+    return T.StructType([T.StructField(c, _VALUE_TYPES[c]) for c in values]
+                        + [T.StructField(c, T.StringType()) for c in LAKE_PARTITIONS])
+
+
+LAKE_SCHEMA = lake_schema()
+
+
+def _spread_for_write(rows: DataFrame, order_col: str) -> DataFrame:
     # Range-partition on the partition keys plus the line number: each lake
     # partition goes to one or a few tasks (few files per partition), and a
     # very large dataset-minute is split across tasks instead of one.
     return rows.repartitionByRange(*LAKE_PARTITIONS, order_col)
 
 
-def write_lake(rows: DataFrame, root: str, copy_root: str | None = None) -> None:
+def write_lake(rows: DataFrame, root: str, copy_root: str | None = None,
+               columns=EXPORT_LAKE_COLUMNS) -> None:
     """Land lake rows under ``root``, replacing only the partitions written.
 
     With ``copy_root`` the same rows are also written there as a
     verification copy, from one computation of the rows.
     """
-    data = _spread_for_write(rows.select(*LAKE_COLUMNS))
+    order_col = "line_no" if "line_no" in columns else "row_index"
+    data = _spread_for_write(rows.select(*columns), order_col)
     if copy_root is not None:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -67,20 +83,20 @@ def write_lake(rows: DataFrame, root: str, copy_root: str | None = None) -> None
 
 
 def read_lake(spark: SparkSession, root: str, dataset: str | None = None,
-              day: str | None = None) -> DataFrame:
+              day: str | None = None, columns=EXPORT_LAKE_COLUMNS) -> DataFrame:
     """Read the lake with its declared schema, optionally one dataset and/or UTC day.
 
     ``day`` is 'YYYY-MM-DD'; both restrictions prune partitions.  Files
     that are not Parquet and folders starting with '_' or '.' are skipped.
     """
-    df = (spark.read.schema(LAKE_SCHEMA).option("basePath", root)
+    df = (spark.read.schema(lake_schema(columns)).option("basePath", root)
           .option("pathGlobFilter", "*.parquet").parquet(root))
     if dataset is not None:
         df = df.where(F.col("dataset") == F.lit(dataset))
     if day is not None:
         y, m, d = day.split("-")
         df = df.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-    return df.select(*LAKE_COLUMNS)
+    return df.select(*columns)
 
 
 def footer_audit(spark: SparkSession, root: str) -> DataFrame:
