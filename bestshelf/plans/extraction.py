@@ -246,3 +246,12 @@ def latest_snapshot_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("url", F.col("w.page_id").alias("page_id")))
     return (listings.join(latest, ["url", "page_id"], "left_semi")
             .select("url", "page_id", "captured_at", "position", "row_index", *FIELDS))
+
+
+def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group shop item ids into products: ids sharing a listing name, transitively."""
+    from bestshelf.operators.graph import cluster_summary
+
+    prepare(spark)
+    ids = listing_item_ids(spark, data_dir).where(F.col("item_id").isNotNull())
+    return cluster_summary(ids.select("item_id", "name"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bestshelf.operators.similarity import near_duplicate_pairs
 from bestshelf.plans import analytics as A
 from bestshelf.plans import labels as B
-from conftest import assert_same_rows, duck, rows_of_sql
+from compare import assert_same_rows, duck, rows_of_sql
 
 CASES = [
     (A.rank_movement, A.RANK_MOVEMENT_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bestshelf.operators import categories as C
 from bestshelf.plans import categories as P
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 CASES = [
     (P.category_dimension, P.CATEGORY_DIMENSION_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bestshelf.functions import text as T
 from bestshelf.plans import exports as P
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 CASES = [
     (P.read_csv_exports, P.READ_CSV_EXPORTS_SQL),

@@ -13,7 +13,7 @@ from bestshelf.operators import sinks as S
 from bestshelf.plans import exports as E
 from bestshelf.plans import pipelines as PL
 from bestshelf.plans import sinks as P
-from conftest import assert_same_rows, duck, rows_of_spark
+from compare import assert_same_rows, duck, rows_of_spark
 
 CASES = [
     (P.json_records_sink, P.JSON_RECORDS_SINK_SQL),
