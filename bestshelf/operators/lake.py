@@ -136,10 +136,11 @@ def multiset_difference(left: DataFrame, right: DataFrame, columns,
     """
     cols = list(columns)
     l = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("__l"))
-    r = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("__r"))
-    cond = [l[c].eqNullSafe(r[c]) for c in cols]
+    r = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("__r")).select(
+        *[F.col(c).alias(f"__r_{c}") for c in cols], "__r")
+    cond = [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in cols]
     j = l.join(r, cond, "full_outer")
-    keyed = j.select(*[F.coalesce(l[c], r[c]).alias(c) for c in cols],
+    keyed = j.select(*[F.coalesce(F.col(c), F.col(f"__r_{c}")).alias(c) for c in cols],
                      F.coalesce("__l", F.lit(0)).alias("__l"),
                      F.coalesce("__r", F.lit(0)).alias("__r"))
     diff = keyed.where(F.col("__l") != F.col("__r"))

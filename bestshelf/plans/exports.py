@@ -482,3 +482,39 @@ SELECT dataset, strftime(run_minute, '%Y') AS year, strftime(run_minute, '%m') A
        strftime(run_minute, '%M') AS minute, line_no, {_LANDED_VALUES_SQL}
 FROM w
 """
+
+
+def land_csv_dir(spark: SparkSession, source: str, root: str, run_ts: str,
+                 copy_root: str | None = None) -> DataFrame:
+    """Land every CSV export file directly in ``source`` under the run's minute.
+
+    Each file's stem is its dataset; ``run_ts`` ('YYYY-MM-DD HH:MM[:SS]',
+    UTC) gives the minute partition.  Only the dataset-minutes written are
+    replaced; an empty folder changes nothing.  Returns the rows landed.
+    """
+    from bestshelf.functions.text import whole_number
+    from bestshelf.sources.files import read_csv_dir
+
+    prepare(spark)
+    files = read_csv_dir(spark, source)
+
+    def text(c):
+        return F.col(c) if c in files.columns else F.lit(None).cast("string")
+
+    minute = F.to_timestamp(F.lit(run_ts))
+    rows = files.select(
+        "dataset", *E.minute_parts(minute), "line_no",
+        F.expr("try_cast(row_index AS BIGINT)").alias("row_index") if "row_index" in files.columns
+        else F.lit(None).cast("long").alias("row_index"),
+        whole_number(text("rank")).alias("rank"),
+        *[text(c).alias(c) for c in ("name", "original_price", "sale_price")])
+    L.write_lake(rows, root, copy_root=copy_root)
+    return rows
+
+
+def land_and_verify(spark: SparkSession, source: str, root: str, run_ts: str) -> DataFrame:
+    """Land a CSV folder, read the written partitions back, report differing rows."""
+    landed_rows = land_csv_dir(spark, source, root, run_ts)
+    written = landed_rows.select("dataset", *E.PARTITION_COLUMNS).distinct()
+    lake = L.read_lake(spark, root).join(written, ["dataset", *E.PARTITION_COLUMNS], "left_semi")
+    return L.multiset_difference(lake, landed_rows, E.LAKE_COLUMNS, "lake_only", "source_only")
