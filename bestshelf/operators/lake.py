@@ -55,8 +55,21 @@ LAKE_SCHEMA = lake_schema()
 def _spread_for_write(rows: DataFrame, order_col: str) -> DataFrame:
     # Range-partition on the partition keys plus the line number: each lake
     # partition goes to one or a few tasks (few files per partition), and a
-    # very large dataset-minute is split across tasks instead of one.
-    return rows.repartitionByRange(*LAKE_PARTITIONS, order_col)
+    # very large dataset-minute is split across tasks instead of one.  The
+    # task count is explicit: lake partitions are many and small (a snapshot
+    # is one page of listings), and adaptive coalescing would otherwise fold
+    # them into a single task that writes every file in turn.
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism * 2)
+    return rows.repartitionByRange(tasks, *LAKE_PARTITIONS, order_col)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of its Hadoop file system (metadata only)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
 def write_lake(rows: DataFrame, root: str, copy_root: str | None = None,
@@ -64,16 +77,21 @@ def write_lake(rows: DataFrame, root: str, copy_root: str | None = None,
     """Land lake rows under ``root``, replacing only the partitions written.
 
     With ``copy_root`` the same rows are also written there as a
-    verification copy, from one computation of the rows.
+    verification copy, from one computation of the rows.  Into an existing
+    lake the write uses dynamic partition overwrite (staged, then whole
+    partitions swapped in at commit); a lake that does not exist yet is
+    written directly, which gives the same result without the staging.
     """
     order_col = "line_no" if "line_no" in columns else "row_index"
     data = _spread_for_write(rows.select(*columns), order_col)
+    spark = rows.sparkSession
     if copy_root is not None:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for target in ([root] if copy_root is None else [root, copy_root]):
+            mode = "dynamic" if path_exists(spark, target) else "static"
             (data.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
+             .option("partitionOverwriteMode", mode)
              .option("compression", "snappy")
              .partitionBy(*LAKE_PARTITIONS)
              .parquet(target))
