@@ -127,7 +127,11 @@ def _attributes(raw):
 
 
 class _TreeBuilder:
-    """Tokenizes markup and builds the element tree with HTML's implied ends."""
+    """Tokenizes markup and builds the element tree with HTML's implied ends.
+
+    Open ``p`` and ``li`` elements are counted, so the implied-end search
+    up the stack only runs when one is actually open.
+    """
 
     def __init__(self):
         self.root = Element("#document", "", None, 0)
@@ -135,39 +139,37 @@ class _TreeBuilder:
         self.stack = [self.root]
         self.count = 0
         self.divs_with_id = []
+        self.open_p = 0
+        self.open_li = 0
 
     def _pop_to(self, index):
         # Close stack[index] and everything opened inside it.
         stack = self.stack
         while len(stack) > index:
-            stack.pop().complete = True
+            node = stack.pop()
+            node.complete = True
+            if node.tag == "p":
+                self.open_p -= 1
+            elif node.tag == "li":
+                self.open_li -= 1
 
-    def _text(self, text, decode=True):
-        if text:
-            if decode and "&" in text:
-                text = unescape(text)
-            self.stack[-1].children.append(text)
+    def _close_open(self, target, scope_stop):
+        stack = self.stack
+        for i in range(len(stack) - 1, 0, -1):
+            t = stack[i].tag
+            if t == target:
+                self._pop_to(i)
+                return
+            if t in scope_stop:
+                return
 
     def start(self, tag, raw_attrs):
-        stack = self.stack
-        if tag == "li":
-            for i in range(len(stack) - 1, 0, -1):
-                t = stack[i].tag
-                if t == "li":
-                    self._pop_to(i)
-                    break
-                if t in LI_SCOPE_STOP:
-                    break
-        if tag in P_CLOSING_TAGS:
-            for i in range(len(stack) - 1, 0, -1):
-                t = stack[i].tag
-                if t == "p":
-                    self._pop_to(i)
-                    break
-                if t in P_SCOPE_STOP:
-                    break
+        if tag == "li" and self.open_li:
+            self._close_open("li", LI_SCOPE_STOP)
+        if self.open_p and tag in P_CLOSING_TAGS:
+            self._close_open("p", P_SCOPE_STOP)
         self.count += 1
-        parent = stack[-1]
+        parent = self.stack[-1]
         element = Element(tag, raw_attrs, parent, self.count)
         parent.children.append(element)
         if tag == "div" and raw_attrs and "id" in raw_attrs:
@@ -175,12 +177,19 @@ class _TreeBuilder:
         if tag in VOID_TAGS:
             element.complete = True
         else:
-            stack.append(element)
+            self.stack.append(element)
+            if tag == "p":
+                self.open_p += 1
+            elif tag == "li":
+                self.open_li += 1
         return element
 
     def end(self, tag):
         stack = self.stack
-        for i in range(len(stack) - 1, 0, -1):
+        if stack[-1].tag == tag and len(stack) > 1:
+            self._pop_to(len(stack) - 1)
+            return
+        for i in range(len(stack) - 2, 0, -1):
             if stack[i].tag == tag:
                 self._pop_to(i)
                 return
@@ -193,10 +202,12 @@ class _TreeBuilder:
         while pos < n:
             lt = find("<", pos)
             if lt < 0:
-                self._text(html[pos:])
+                text = html[pos:]
+                self.stack[-1].children.append(unescape(text) if "&" in text else text)
                 return
             if lt > pos:
-                self._text(html[pos:lt])
+                text = html[pos:lt]
+                self.stack[-1].children.append(unescape(text) if "&" in text else text)
             m = match_tag(html, lt)
             if m is None:
                 if html.startswith("<!--", lt):
@@ -206,11 +217,13 @@ class _TreeBuilder:
                     close = find(">", lt)
                     pos = n if close < 0 else close + 1
                 else:
-                    self._text("<")
+                    self.stack[-1].children.append("<")
                     pos = lt + 1
                 continue
             pos = m.end()
-            tag = m.group(2).lower()
+            tag = m.group(2)
+            if not tag.islower():
+                tag = tag.lower()
             if m.group(1):
                 self.end(tag)
                 continue
@@ -219,13 +232,17 @@ class _TreeBuilder:
             if ender is not None:
                 close = ender.search(html, pos)
                 body_end = n if close is None else close.start()
-                self._text(html[pos:body_end], decode=tag in _RCDATA_END)
+                text = html[pos:body_end]
+                if text:
+                    if tag in _RCDATA_END and "&" in text:
+                        text = unescape(text)
+                    element.children.append(text)
                 if close is None:
                     return
                 gt = find(">", close.start())
                 pos = n if gt < 0 else gt + 1
                 if self.stack[-1] is element:
-                    self.stack.pop().complete = True
+                    self._pop_to(len(self.stack) - 1)
 
 
 def parse_page(html):
