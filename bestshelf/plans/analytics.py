@@ -20,7 +20,7 @@ from bestshelf.functions.keywords import label_by_keywords
 from bestshelf.functions.text import price_amount
 from bestshelf.operators import exports as E
 from bestshelf.operators.similarity import near_duplicate_pairs
-from bestshelf.session import prepare
+from bestshelf.session import prepare, work_dir
 from bestshelf.sources.tables import export_rows, food_keywords
 
 cloudpickle.register_pickle_by_value(sys.modules[unicode_forms.__name__])
@@ -34,25 +34,37 @@ def landed_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("dataset", "export_minute", "line_no", *E.landed_values())
 
 
-def _snapshots(rows: DataFrame) -> DataFrame:
+def _per_name(rows: DataFrame) -> DataFrame:
+    """One aggregate per (snapshot, name): the smallest non-null rank.
+
+    Snapshots, current ranks and previous ranks are all derived from it.
+    It is checkpointed (written once to the shared checkpoint folder), so
+    the export lines are scanned and the winners chosen once per job, not
+    once per branch; it is far smaller than the lines it summarises.
+    """
+    work_dir(rows.sparkSession)
+    return (rows.groupBy("dataset", "export_minute", "name").agg(F.min("rank").alias("rank"))
+            .checkpoint(eager=True))
+
+
+def _snapshots(per_name: DataFrame) -> DataFrame:
     """Every snapshot with its predecessor (the dataset's previous minute)."""
-    snaps = rows.select("dataset", "export_minute").distinct()
+    snaps = per_name.select("dataset", "export_minute").distinct()
     w = Window.partitionBy("dataset").orderBy("export_minute")
     return snaps.withColumn("prev_minute", F.lag("export_minute").over(w))
 
 
-def _name_ranks(rows: DataFrame) -> DataFrame:
+def _name_ranks(per_name: DataFrame) -> DataFrame:
     """A name's rank in a snapshot: its smallest rank there (name and rank non-null)."""
-    return (rows.where(F.col("name").isNotNull() & F.col("rank").isNotNull())
-            .groupBy("dataset", "export_minute", "name").agg(F.min("rank").alias("rank")))
+    return per_name.where(F.col("name").isNotNull() & F.col("rank").isNotNull())
 
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank change of each name between consecutive snapshots of a dataset."""
     prepare(spark)
-    rows = landed_snapshot_rows(spark, data_dir)
-    snaps = _snapshots(rows).where(F.col("prev_minute").isNotNull())
-    ranks = _name_ranks(rows)
+    per_name = _per_name(landed_snapshot_rows(spark, data_dir))
+    snaps = _snapshots(per_name).where(F.col("prev_minute").isNotNull())
+    ranks = _name_ranks(per_name)
     current = ranks.join(snaps, ["dataset", "export_minute"])
     previous = ranks.select("dataset", F.col("export_minute").alias("prev_minute"), "name",
                             F.col("rank").alias("prev_rank"))
@@ -64,9 +76,9 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_and_dropped_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names entering or leaving a dataset's listing between consecutive snapshots."""
     prepare(spark)
-    rows = landed_snapshot_rows(spark, data_dir)
-    snaps = _snapshots(rows).where(F.col("prev_minute").isNotNull())
-    ranks = _name_ranks(rows)
+    per_name = _per_name(landed_snapshot_rows(spark, data_dir))
+    snaps = _snapshots(per_name).where(F.col("prev_minute").isNotNull())
+    ranks = _name_ranks(per_name)
     current = ranks.join(snaps, ["dataset", "export_minute"])
     prev_names = ranks.select("dataset", F.col("export_minute").alias("prev_minute"), "name")
     entered = (current.join(prev_names, ["dataset", "prev_minute", "name"], "left_anti")
@@ -127,10 +139,10 @@ def cross_category_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def top10_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each name sat in its dataset's top ten across snapshots."""
     prepare(spark)
-    rows = landed_snapshot_rows(spark, data_dir)
-    per_dataset = (rows.select("dataset", "export_minute").distinct()
+    per_name = _per_name(landed_snapshot_rows(spark, data_dir))
+    per_dataset = (per_name.select("dataset", "export_minute").distinct()
                    .groupBy("dataset").agg(F.count(F.lit(1)).alias("snapshots")))
-    top = _name_ranks(rows).where(F.col("rank") <= 10)
+    top = _name_ranks(per_name).where(F.col("rank") <= 10)
     dwell = top.groupBy("dataset", "name").agg(
         F.count(F.lit(1)).alias("top10_snapshots"),
         F.min("export_minute").alias("first_top10"), F.max("export_minute").alias("last_top10"))
@@ -239,7 +251,7 @@ def consensus_ranking(spark: SparkSession, data_dir: str, start: str | None = No
         rows = rows.where(F.col("export_minute") >= F.to_timestamp(F.lit(start)))
     if end is not None:
         rows = rows.where(F.col("export_minute") < F.to_timestamp(F.lit(end)))
-    ranks = _name_ranks(rows)
+    ranks = _name_ranks(_per_name(rows))
     sizes = ranks.groupBy("dataset", "export_minute").agg(F.count(F.lit(1)).alias("size"))
     per_dataset = sizes.groupBy("dataset").agg(F.count(F.lit(1)).alias("snapshots"))
     scored = ranks.join(sizes, ["dataset", "export_minute"]).withColumn(
