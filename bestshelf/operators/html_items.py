@@ -221,13 +221,13 @@ class _TreeBuilder:
                     pos = lt + 1
                 continue
             pos = m.end()
-            tag = m.group(2)
+            closing, tag, raw_attrs = m.groups()
             if not tag.islower():
                 tag = tag.lower()
-            if m.group(1):
+            if closing:
                 self.end(tag)
                 continue
-            element = self.start(tag, m.group(3))
+            element = self.start(tag, raw_attrs)
             ender = _RAW_END.get(tag) or _RCDATA_END.get(tag)
             if ender is not None:
                 close = ender.search(html, pos)
@@ -268,6 +268,9 @@ def _price_kind(span, boxes):
     parent = span.parent
     if parent is None or parent.tag != "div":
         return None
+    # Cheap text checks first; class lists are parsed only for candidates.
+    if "text__value" not in span.raw_attrs or "box__price" not in parent.raw_attrs:
+        return None
     if not {"text", "text__value"} <= span.classes():
         return None
     classes = parent.classes()
