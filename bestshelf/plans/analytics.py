@@ -12,13 +12,14 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestshelf.functions import unicode_forms
 from bestshelf.functions.keywords import label_by_keywords
 from bestshelf.functions.text import price_amount
 from bestshelf.operators import exports as E
+from bestshelf.operators.ordering import order_keys, position_within, previous_within
 from bestshelf.operators.similarity import near_duplicate_pairs
 from bestshelf.session import prepare, work_dir
 from bestshelf.sources.tables import export_rows, food_keywords
@@ -48,10 +49,13 @@ def _per_name(rows: DataFrame) -> DataFrame:
 
 
 def _snapshots(per_name: DataFrame) -> DataFrame:
-    """Every snapshot with its predecessor (the dataset's previous minute)."""
+    """Every snapshot with its predecessor (the dataset's previous minute).
+
+    The predecessor is found on range-partitioned slices, so a dataset with
+    a very long history is spread over many tasks.
+    """
     snaps = per_name.select("dataset", "export_minute").distinct()
-    w = Window.partitionBy("dataset").orderBy("export_minute")
-    return snaps.withColumn("prev_minute", F.lag("export_minute").over(w))
+    return previous_within(snaps, ["dataset"], "export_minute", "prev_minute")
 
 
 def _name_ranks(per_name: DataFrame) -> DataFrame:
@@ -259,10 +263,9 @@ def consensus_ranking(spark: SparkSession, data_dir: str, start: str | None = No
     totals = scored.groupBy("dataset", "name").agg(
         F.sum("points").alias("points"), F.count(F.lit(1)).alias("appearances"),
         F.avg("rank").alias("mean_rank"), F.min("rank").alias("best_rank"))
-    w = Window.partitionBy("dataset").orderBy(
-        F.desc("points"), F.desc("appearances"), F.asc("mean_rank"), F.asc("name"))
-    return (totals.join(per_dataset, "dataset")
-            .withColumn("consensus_rank", F.row_number().over(w).cast("long"))
+    order = order_keys(("points", "desc"), ("appearances", "desc"), "mean_rank", "name")
+    return (position_within(totals.join(per_dataset, "dataset"), ["dataset"], order,
+                            "consensus_rank")
             .select("dataset", "consensus_rank", "name", "points", "appearances", "snapshots",
                     "mean_rank", "best_rank"))
 

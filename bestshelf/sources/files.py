@@ -11,7 +11,7 @@ first header (the unnamed index column of an export) becomes ``row_index``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,11 +80,12 @@ def read_csv_dir(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMN
     keyed = F.map_from_arrays(
         F.transform("header", lambda h, i: F.coalesce(h, F.concat(F.lit("#"), i.cast("string")))),
         cells)
-    w = Window.partitionBy("file_path").orderBy("row_id")
+    # A file is read whole by one task, so its row ids are consecutive and
+    # the data line number is the distance from the header row.
     stem = file_stem(F.url_decode(F.regexp_replace("file_name", r"\+", "%2B")))
     out = data.select(
         "file_path", "file_name", stem.alias("dataset"),
-        F.row_number().over(w).cast("long").alias("line_no"),
+        (F.col("row_id") - F.col("header_row")).cast("long").alias("line_no"),
         *[null_if_missing(keyed[n], tokens).alias(n) for n in sorted(names)])
     return out
 
