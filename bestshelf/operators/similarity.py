@@ -55,8 +55,8 @@ def near_duplicate_pairs(names: DataFrame, name_col: str = "name", threshold: fl
                   .where(F.col("name_a") < F.col("name_b"))
                   .select("name_a", "name_b").distinct())
     grams = distinct.withColumn("grams", gram_set("name"))
-    scored = (candidates
-              .join(grams.select(F.col("name").alias("name_a"), F.col("grams").alias("ga")), "name_a")
-              .join(grams.select(F.col("name").alias("name_b"), F.col("grams").alias("gb")), "name_b")
+    grams_a = grams.select(F.col("name").alias("name_a"), F.col("grams").alias("ga"))
+    grams_b = grams.select(F.col("name").alias("name_b"), F.col("grams").alias("gb"))
+    scored = (candidates.join(grams_a, "name_a").join(grams_b, "name_b")
               .select("name_a", "name_b", jaccard("ga", "gb").alias("jaccard")))
     return scored.where(F.col("jaccard") >= threshold)

@@ -134,7 +134,8 @@ def cross_category_items(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landed_snapshot_rows(spark, data_dir).where(F.col("name").isNotNull())
     per_name = rows.groupBy("name").agg(
         F.array_sort(F.collect_set("dataset")).alias("datasets"),
-        F.min(F.when(F.col("dataset") == OVERALL_DATASET, F.col("rank"))).alias("best_overall_rank"))
+        F.min(F.when(F.col("dataset") == OVERALL_DATASET, F.col("rank")))
+        .alias("best_overall_rank"))
     return (per_name.withColumn("dataset_count", F.size("datasets").cast("int"))
             .where(F.col("dataset_count") >= 2)
             .select("name", "datasets", "dataset_count", "best_overall_rank"))

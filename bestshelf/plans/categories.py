@@ -14,7 +14,7 @@ from bestshelf.functions.text import DEFAULT_BASE_URL
 from bestshelf.operators import categories as C
 from bestshelf.operators import extract as X
 from bestshelf.session import prepare
-from bestshelf.sources.pages import distinct_pages, page_items, read_pages
+from bestshelf.sources.pages import page_items, read_pages
 from bestshelf.sources.tables import category_tree, crawl_requests, table_path
 
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestshelf.functions.text import (MISSING_TOKENS, file_name, file_stem, null_if_missing,
-                                      price_amount)
+from bestshelf.functions.text import MISSING_TOKENS, file_name, file_stem, price_amount
 from bestshelf.operators import exports as E
 from bestshelf.operators import lake as L
 from bestshelf.session import new_run_dir, prepare

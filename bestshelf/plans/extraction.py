@@ -8,10 +8,11 @@ are JVM-side expressions, aggregates and windows keyed by page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestshelf.functions.keywords import label_by_keywords, name_keyword_pairs, active_keywords, matched_keywords_expr
+from bestshelf.functions.keywords import (active_keywords, label_by_keywords,
+                                          matched_keywords_expr, name_keyword_pairs)
 from bestshelf.operators import extract as X
 from bestshelf.session import new_run_dir, prepare
 from bestshelf.sources.pages import distinct_pages, page_items

@@ -11,17 +11,20 @@ from bestshelf.sources.tables import shop_pages
 PAGE_KEYS = ("page_id", "url", "captured_at")
 
 
-def spread_for_parsing(pages: DataFrame, tasks_per_core: int = 2) -> DataFrame:
+def spread_for_parsing(pages: DataFrame, scan: DataFrame | None = None,
+                       tasks_per_core: int = 2) -> DataFrame:
     """Give the parser enough tasks when the scan yields too few.
 
     Parsing costs far more per byte than moving bytes, so when the page scan
     has fewer partitions than the cluster can run at once (few large row
     groups), pages are redistributed round-robin.  A large input already
-    scans in many partitions and is left alone.
+    scans in many partitions and is left alone.  ``scan`` is the bare file
+    scan the pages come from: its partition count is known from file
+    metadata alone, without running any of the joins above it.
     """
     sc = pages.sparkSession.sparkContext
     target = max(1, sc.defaultParallelism * tasks_per_core)
-    if pages.rdd.getNumPartitions() < target:
+    if (scan if scan is not None else pages).rdd.getNumPartitions() < target:
         return pages.repartition(target)
     return pages
 
@@ -33,11 +36,12 @@ def page_items(spark: SparkSession, data_dir: str, keys=PAGE_KEYS,
     ``urls`` optionally restricts pages to those whose url is in the given
     one-column table (a semi-join applied before any HTML is parsed).
     """
-    pages = shop_pages(spark, data_dir).select(*keys, "html")
+    scan = shop_pages(spark, data_dir).select(*keys, "html")
+    pages = scan
     if urls is not None:
-        pages = pages.join(urls.select(F.col(urls.columns[0]).alias("url")).distinct(),
-                           "url", "left_semi").select(*keys, "html")
-    return dedupe_page_items(extract_items(spread_for_parsing(pages)))
+        wanted = urls.select(F.col(urls.columns[0]).alias("url")).distinct()
+        pages = pages.join(wanted, "url", "left_semi").select(*keys, "html")
+    return dedupe_page_items(extract_items(spread_for_parsing(pages, scan)))
 
 
 def distinct_pages(spark: SparkSession, data_dir: str, columns) -> DataFrame:
