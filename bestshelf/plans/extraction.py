@@ -22,13 +22,13 @@ FIELDS = ("rank", "name", "original_price", "sale_price")
 LATE_SECONDS = 3600
 
 
-def _split(spark, data_dir, keys=("page_id", "url", "captured_at"), keep=()):
-    items = page_items(spark, data_dir, keys=keys)
+def _split(spark, data_dir, keys=("page_id", "url", "captured_at"), keep=(), by_page=False):
+    items = page_items(spark, data_dir, keys=keys, by_page=by_page)
     return X.split_rejects(items, keep=keep)
 
 
-def _listings(spark, data_dir, keep=()):
-    return X.listings_of(_split(spark, data_dir, keep=keep))
+def _listings(spark, data_dir, keep=(), by_page=False):
+    return X.listings_of(_split(spark, data_dir, keep=keep, by_page=by_page))
 
 
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +87,13 @@ def read_split(spark: SparkSession, folder: str) -> DataFrame:
 def page_item_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: items shown, items kept under the 200 cap, items beyond it."""
     prepare(spark)
-    return X.page_item_counts(page_items(spark, data_dir))
+    return X.page_item_counts(page_items(spark, data_dir, by_page=True))
 
 
 def dense_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 0-based index of each listing among its page's listings."""
     prepare(spark)
-    listings = _listings(spark, data_dir)
+    listings = _listings(spark, data_dir, by_page=True)
     return X.with_row_index(listings).select("page_id", "position", "row_index")
 
 
@@ -108,7 +108,7 @@ def keyword_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: items found, listings, rejects and default / empty prices."""
     prepare(spark)
-    items = page_items(spark, data_dir)
+    items = page_items(spark, data_dir, by_page=True)
     split = X.split_rejects(items, keep=("url", "captured_at", "items_found"))
     listing = F.col("kind") == "listing"
 
@@ -138,7 +138,7 @@ def capture_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pages, empty or broken pages, capped pages, non-OK and late pages."""
     prepare(spark)
     keys = ("page_id", "captured_at", "ingested_at", "http_status")
-    items = page_items(spark, data_dir, keys=keys)
+    items = page_items(spark, data_dir, keys=keys, by_page=True)
     per_page = items.groupBy("page_id").agg(
         F.first("captured_at").alias("captured_at"),
         F.first("ingested_at").alias("ingested_at"),
@@ -192,7 +192,7 @@ def repeated_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical listings repeated within one page, with copies and first position."""
     prepare(spark)
-    listings = _listings(spark, data_dir)
+    listings = _listings(spark, data_dir, by_page=True)
     return (listings.groupBy("page_id", *FIELDS)
             .agg(F.count(F.lit(1)).alias("copies"), F.min("position").alias("first_position"))
             .where(F.col("copies") >= 2))
@@ -241,7 +241,8 @@ def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per url, the listings of its latest capture that produced any."""
     prepare(spark)
-    listings = X.with_row_index(_listings(spark, data_dir, keep=("url", "captured_at")))
+    listings = X.with_row_index(_listings(spark, data_dir, keep=("url", "captured_at"),
+                                          by_page=True))
     latest = (listings.groupBy("url")
               .agg(F.max(F.struct("captured_at", "page_id")).alias("w"))
               .select("url", F.col("w.page_id").alias("page_id")))

@@ -29,19 +29,51 @@ def spread_for_parsing(pages: DataFrame, scan: DataFrame | None = None,
     return pages
 
 
+MAX_REDELIVERED_BROADCAST = 1_000_000
+
+
+def drop_redelivered(items: DataFrame, page_ids: DataFrame,
+                     max_broadcast: int = MAX_REDELIVERED_BROADCAST) -> DataFrame:
+    """Keep one copy of the items of pages delivered more than once.
+
+    Repeated page ids are found on the page_id column alone (8 bytes a row,
+    combined map-side).  When there are at most ``max_broadcast`` of them,
+    only their pages' items are deduplicated and the rest pass through with
+    no shuffle; beyond that every item is deduplicated by a shuffle on
+    page_id.
+    """
+    repeated = (page_ids.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("page_id"))
+    found = repeated.limit(max_broadcast + 1).count()
+    if found == 0:
+        return items
+    if found > max_broadcast:
+        return dedupe_page_items(items)
+    hot = F.broadcast(repeated)
+    single = items.join(hot, "page_id", "left_anti")
+    copies = items.join(hot, "page_id", "left_semi").dropDuplicates(["page_id", "position"])
+    return single.unionByName(copies)
+
+
 def page_items(spark: SparkSession, data_dir: str, keys=PAGE_KEYS,
-               urls: DataFrame | None = None) -> DataFrame:
+               urls: DataFrame | None = None, by_page: bool = False) -> DataFrame:
     """Items of every distinct captured page (see ``extract_items``).
 
     ``urls`` optionally restricts pages to those whose url is in the given
     one-column table (a semi-join applied before any HTML is parsed).
+    ``by_page`` is for callers that group or window by page next: items are
+    then hash-partitioned by page_id once, and that one shuffle serves both
+    the redelivery dedup and the caller's per-page step.
     """
     scan = shop_pages(spark, data_dir).select(*keys, "html")
     pages = scan
     if urls is not None:
         wanted = urls.select(F.col(urls.columns[0]).alias("url")).distinct()
         pages = pages.join(wanted, "url", "left_semi").select(*keys, "html")
-    return dedupe_page_items(extract_items(spread_for_parsing(pages, scan)))
+    items = extract_items(spread_for_parsing(pages, scan))
+    if by_page:
+        return dedupe_page_items(items)
+    return drop_redelivered(items, pages.select("page_id"))
 
 
 def distinct_pages(spark: SparkSession, data_dir: str, columns) -> DataFrame:

@@ -150,3 +150,16 @@ def test_listing_fields_never_null(spark, sf001):
                           | F.col("sale_price").isNull()).count() == 0
     items = extraction.explode_items(spark, sf001).count()
     assert s.where(F.col("position").isNotNull()).count() == items
+
+
+def test_redelivery_dedup_paths_agree(spark):
+    import os
+    from bestshelf.sources.pages import page_items
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    cols = ["page_id", "position", "rank", "name", "original_price", "sale_price"]
+    a = page_items(spark, odd).select(*cols)
+    b = page_items(spark, odd, by_page=True).select(*cols)
+    assert a.count() == b.count() == a.distinct().count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    pages = spark.read.parquet(os.path.join(odd, "shop_pages.parquet"))
+    assert pages.count() > pages.select("page_id").distinct().count()
