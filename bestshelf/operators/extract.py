@@ -62,7 +62,8 @@ def dedupe_page_items(items: DataFrame) -> DataFrame:
     per-page aggregation or window reuse one shuffle; pages are at most a
     few hundred items, so no partition key is hot.
     """
-    return items.repartition("page_id").dropDuplicates(["page_id", "position"])
+    # Copies of a page are identical rows, so their items are identical too.
+    return items.repartition("page_id").distinct()
 
 
 def explode_items(items: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def drop_redelivered(items: DataFrame, page_ids: DataFrame,
         return dedupe_page_items(items)
     hot = F.broadcast(repeated)
     single = items.join(hot, "page_id", "left_anti")
-    copies = items.join(hot, "page_id", "left_semi").dropDuplicates(["page_id", "position"])
+    # Copies of a page are identical rows, so their items are identical too.
+    copies = items.join(hot, "page_id", "left_semi").distinct()
     return single.unionByName(copies)
 
 
