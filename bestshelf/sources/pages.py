@@ -32,28 +32,28 @@ def spread_for_parsing(pages: DataFrame, scan: DataFrame | None = None,
 MAX_REDELIVERED_BROADCAST = 1_000_000
 
 
-def drop_redelivered(items: DataFrame, page_ids: DataFrame,
-                     max_broadcast: int = MAX_REDELIVERED_BROADCAST) -> DataFrame:
-    """Keep one copy of the items of pages delivered more than once.
+def drop_redelivered_pages(pages: DataFrame, max_broadcast: int = MAX_REDELIVERED_BROADCAST):
+    """Keep one copy of each page delivered more than once, before any parsing.
 
     Repeated page ids are found on the page_id column alone (8 bytes a row,
-    combined map-side).  When there are at most ``max_broadcast`` of them,
-    only their pages' items are deduplicated and the rest pass through with
-    no shuffle; beyond that every item is deduplicated by a shuffle on
-    page_id.
+    combined map-side).  Pages that arrived once pass through untouched;
+    only the repeated pages (identical copies) are shuffled and made
+    distinct, behind a size-checked broadcast of their ids.  Returns
+    ``(pages, deduplicated)``; with more than ``max_broadcast`` repeated ids
+    the pages are returned as they are and ``deduplicated`` is False, so the
+    caller deduplicates the extracted items instead.
     """
-    repeated = (page_ids.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = (pages.select("page_id").groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).select("page_id"))
     found = repeated.limit(max_broadcast + 1).count()
     if found == 0:
-        return items
+        return pages, True
     if found > max_broadcast:
-        return dedupe_page_items(items)
+        return pages, False
     hot = F.broadcast(repeated)
-    single = items.join(hot, "page_id", "left_anti")
-    # Copies of a page are identical rows, so their items are identical too.
-    copies = items.join(hot, "page_id", "left_semi").distinct()
-    return single.unionByName(copies)
+    once = pages.join(hot, "page_id", "left_anti")
+    copies = pages.join(hot, "page_id", "left_semi").distinct()
+    return once.unionByName(copies), True
 
 
 def page_items(spark: SparkSession, data_dir: str, keys=PAGE_KEYS,
@@ -64,17 +64,19 @@ def page_items(spark: SparkSession, data_dir: str, keys=PAGE_KEYS,
     one-column table (a semi-join applied before any HTML is parsed).
     ``by_page`` is for callers that group or window by page next: items are
     then hash-partitioned by page_id once, and that one shuffle serves both
-    the redelivery dedup and the caller's per-page step.
+    the redelivery dedup and the caller's per-page step.  Otherwise repeated
+    pages are dropped before parsing and the items need no shuffle.
     """
     scan = shop_pages(spark, data_dir).select(*keys, "html")
     pages = scan
     if urls is not None:
         wanted = urls.select(F.col(urls.columns[0]).alias("url")).distinct()
         pages = pages.join(wanted, "url", "left_semi").select(*keys, "html")
-    items = extract_items(spread_for_parsing(pages, scan))
     if by_page:
-        return dedupe_page_items(items)
-    return drop_redelivered(items, pages.select("page_id"))
+        return dedupe_page_items(extract_items(spread_for_parsing(pages, scan)))
+    unique, done = drop_redelivered_pages(pages)
+    items = extract_items(spread_for_parsing(unique, scan))
+    return items if done else dedupe_page_items(items)
 
 
 def distinct_pages(spark: SparkSession, data_dir: str, columns) -> DataFrame:
