@@ -167,6 +167,37 @@ def food_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("share", F.col("food_rows") / F.col("rows")))
 
 
+DROP_SHARE = 0.2
+
+
+def price_drop_alerts(spark: SparkSession, data_dir: str,
+                      drop_share: float = DROP_SHARE) -> DataFrame:
+    """Products whose sale price fell by at least ``drop_share`` between consecutive snapshots.
+
+    A name's price in a snapshot is its smallest sale amount there (rows with
+    a name and a readable amount).  For each snapshot with a predecessor,
+    one row per name priced in both whose price fell by at least the share:
+    dataset, export_minute, prev_minute, name, prev_sale, sale, drop_pct.
+    """
+    prepare(spark)
+    rows = landed_snapshot_rows(spark, data_dir)
+    work_dir(spark)
+    prices = (rows.withColumn("amount", price_amount("sale_price"))
+              .groupBy("dataset", "export_minute", "name")
+              .agg(F.min("amount").alias("sale")).checkpoint(eager=True))
+    snaps = _snapshots(prices).where(F.col("prev_minute").isNotNull())
+    priced = prices.where(F.col("name").isNotNull() & F.col("sale").isNotNull())
+    current = priced.join(snaps, ["dataset", "export_minute"])
+    previous = priced.select("dataset", F.col("export_minute").alias("prev_minute"), "name",
+                             F.col("sale").alias("prev_sale"))
+    both = current.join(previous, ["dataset", "prev_minute", "name"])
+    fell = both.where((F.col("prev_sale") > 0)
+                      & (F.col("sale") <= F.col("prev_sale") * (1 - drop_share)))
+    return fell.select("dataset", "export_minute", "prev_minute", "name", "prev_sale", "sale",
+                       (100.0 * (F.col("prev_sale") - F.col("sale")) / F.col("prev_sale"))
+                       .alias("drop_pct"))
+
+
 EXACT_BELOW = 2000
 
 
@@ -394,3 +425,19 @@ FROM g a JOIN g b ON a.name < b.name
 WHERE len(list_intersect(a.grams, b.grams))
       >= 0.8 * len(list_distinct(list_concat(a.grams, b.grams)))
 """
+
+PRICE_DROP_ALERTS_SQL = f"""
+WITH r AS ({LANDED_SNAPSHOT_ROWS_SQL}),
+pr AS (SELECT dataset, export_minute, name, min({_amount_sql('sale_price')}) AS sale
+       FROM r GROUP BY ALL),
+snaps AS (SELECT DISTINCT dataset, export_minute FROM pr),
+p AS (SELECT dataset, export_minute,
+             lag(export_minute) OVER (PARTITION BY dataset ORDER BY export_minute) AS prev_minute
+      FROM snaps),
+q AS (SELECT * FROM pr WHERE name IS NOT NULL AND sale IS NOT NULL)
+SELECT c.dataset, c.export_minute, p.prev_minute, c.name, o.sale AS prev_sale, c.sale,
+       100.0 * (o.sale - c.sale) / o.sale AS drop_pct
+FROM q c JOIN p USING (dataset, export_minute)
+JOIN q o ON o.dataset = c.dataset AND o.export_minute = p.prev_minute AND o.name = c.name
+WHERE o.sale > 0 AND c.sale <= o.sale * (1 - {DROP_SHARE})
+"""

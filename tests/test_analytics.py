@@ -22,6 +22,7 @@ CASES = [
     (A.top10_dwell, A.TOP10_DWELL_SQL),
     (A.food_share_by_day, A.FOOD_SHARE_BY_DAY_SQL),
     (A.name_normal_form_groups, A.NAME_NORMAL_FORM_GROUPS_SQL),
+    (A.price_drop_alerts, A.PRICE_DROP_ALERTS_SQL),
     (B.label_conflicts, B.LABEL_CONFLICTS_SQL),
     (B.keyword_rule_vs_labels, B.KEYWORD_RULE_VS_LABELS_SQL),
     (B.food_token_log_odds, B.FOOD_TOKEN_LOG_ODDS_SQL),
