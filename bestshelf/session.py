@@ -9,16 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for all
-# timestamp <-> text conversions, adaptive execution for runtime
-# re-planning (coalescing, skew splitting, broadcast conversion), and
-# dynamic partition overwrite so a lake write replaces only the
-# partitions it produces.
+# timestamp <-> text conversions, and adaptive execution for runtime
+# re-planning (coalescing, skew splitting, broadcast conversion).  Partition
+# overwrite behaviour is chosen per write, never session-wide.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "snappy",
     # Pages carry up to ~100 KB of HTML each; keep Arrow batches small so a
     # batch handed to the extractor stays a few MB.

@@ -96,3 +96,12 @@ def test_safe_name_laws(spark):
     for r in out:
         assert len(r["s"]) == len(r["name"]) and r["twice"] == r["s"]
     assert out[0]["s"] == "a_b_c_d_e_f_g_h_i_j"
+
+
+def test_keyword_label_runs_without_python(spark):
+    from bestshelf.functions.keywords import label_by_keywords
+    names = spark.createDataFrame([("찹쌀",), ("x",)], "name string")
+    keywords = spark.createDataFrame([("쌀", True)], "keyword string, active boolean")
+    plan = label_by_keywords(names, "name", keywords)._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "Python" not in text and "ArrowEval" not in text and "WholeStageCodegen" in text
