@@ -104,4 +104,5 @@ def test_keyword_label_runs_without_python(spark):
     keywords = spark.createDataFrame([("쌀", True)], "keyword string, active boolean")
     plan = label_by_keywords(names, "name", keywords)._jdf.queryExecution().executedPlan()
     text = plan.toString()
-    assert "Python" not in text and "ArrowEval" not in text and "WholeStageCodegen" in text
+    assert "Python" not in text and "ArrowEval" not in text
+    assert text.startswith("*(")  # the projection runs in whole-stage generated code
