@@ -163,3 +163,25 @@ def test_redelivery_dedup_paths_agree(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     pages = spark.read.parquet(os.path.join(odd, "shop_pages.parquet"))
     assert pages.count() > pages.select("page_id").distinct().count()
+
+
+def test_matches_independent_extractor_on_all_pages(sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from bestshelf.operators.html_items import item_fields as fast_fields
+    from bestshelf.operators.html_items import page_items as fast_items
+    from reference_extractor import extract
+
+    root = os.environ["TEST_DATA_DIR"]
+    checked = 0
+    for folder in (sf001, os.path.join(root, "odd")):
+        table = pq.read_table(os.path.join(folder, "shop_pages.parquet"), columns=["html"])
+        for html in table.column("html").to_pylist():
+            want, found = extract(html)
+            items = fast_items(html)
+            assert len(items) == found
+            assert [fast_fields(i)[:4] for i in items[:200]] == want
+            checked += 1
+    assert checked > 100
