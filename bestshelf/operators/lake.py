@@ -52,17 +52,23 @@ def lake_schema(columns=EXPORT_LAKE_COLUMNS) -> T.StructType:
 LAKE_SCHEMA = lake_schema()
 
 
+ROWS_PER_FILE = 1_000_000
+
+
 def _spread_for_write(rows: DataFrame, order_col: str) -> DataFrame:
-    # Range-partition on the partition keys plus the line number: each lake
-    # partition goes to one or a few tasks (few files per partition), and a
-    # very large dataset-minute is split across tasks instead of one.  The
-    # task count is explicit: lake partitions are many and small (a snapshot
-    # is one page of listings), and adaptive coalescing would otherwise fold
-    # them into a single task that writes every file in turn.
+    # Hash-partition on the partition keys plus a bucket of the line number:
+    # a lake partition below ROWS_PER_FILE rows goes to one task (one file),
+    # and a very large dataset-minute is split into buckets across tasks
+    # instead of landing in one.  Unlike range partitioning this needs no
+    # sampling pass over the rows.  The task count is explicit: lake
+    # partitions are many and small (a snapshot is one page of listings), and
+    # adaptive coalescing would otherwise fold them into a single task that
+    # writes every file in turn.
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism * 2)
-    return rows.repartitionByRange(tasks, *LAKE_PARTITIONS, order_col)
+    bucket = F.floor(F.col(order_col) / F.lit(ROWS_PER_FILE))
+    return rows.repartition(tasks, *LAKE_PARTITIONS, bucket)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
