@@ -172,7 +172,7 @@ def test_matches_independent_extractor_on_all_pages(sf001):
 
     from bestshelf.operators.html_items import item_fields as fast_fields
     from bestshelf.operators.html_items import page_items as fast_items
-    from reference_extractor import extract
+    from independent_extractor import extract
 
     root = os.environ["TEST_DATA_DIR"]
     checked = 0
