@@ -511,9 +511,16 @@ def land_csv_dir(spark: SparkSession, source: str, root: str, run_ts: str,
     return rows
 
 
-def land_and_verify(spark: SparkSession, source: str, root: str, run_ts: str) -> DataFrame:
-    """Land a CSV folder, read the written partitions back, report differing rows."""
+def land_and_verify(spark: SparkSession, source: str, root: str, run_ts: str,
+                    audit_path: str | None = None) -> DataFrame:
+    """Land a CSV folder, read the written partitions back, report differing rows.
+
+    With ``audit_path`` the footer audit of every file under the lake root
+    (rows, columns, row groups, codec, writer) is written there as a side table.
+    """
     landed_rows = land_csv_dir(spark, source, root, run_ts)
+    if audit_path is not None:
+        L.footer_audit(spark, root).write.mode("overwrite").parquet(audit_path)
     written = landed_rows.select("dataset", *E.PARTITION_COLUMNS).distinct()
     lake = L.read_lake(spark, root).join(written, ["dataset", *E.PARTITION_COLUMNS], "left_semi")
     return L.multiset_difference(lake, landed_rows, E.LAKE_COLUMNS, "lake_only", "source_only")

@@ -71,8 +71,12 @@ def test_landing_sequence_replaces_only_written_minutes(spark):
     assert counts() == {("0304", "a"): 1, ("0304", "b"): 2, ("0305", "a"): 4}
     E.land_csv_dir(spark, folder(), root, "2024-01-02 03:06:00")
     assert counts() == {("0304", "a"): 1, ("0304", "b"): 2, ("0305", "a"): 4}
-    diff = E.land_and_verify(spark, folder(c=5), root, "2024-01-02 03:07:00")
+    audit = tempfile.mkdtemp(prefix="audit-") + "/audit"
+    diff = E.land_and_verify(spark, folder(c=5), root, "2024-01-02 03:07:00", audit_path=audit)
     assert diff.count() == 0
+    footers = spark.read.parquet(audit)
+    assert {r.codec for r in footers.collect()} == {"SNAPPY"}
+    assert footers.agg({"num_rows": "sum"}).first()[0] == 3 + 1 + 2 + 4 + 5
 
 
 def test_html_files_are_pages(spark):
