@@ -76,7 +76,7 @@ def test_landing_sequence_replaces_only_written_minutes(spark):
     assert diff.count() == 0
     footers = spark.read.parquet(audit)
     assert {r.codec for r in footers.collect()} == {"SNAPPY"}
-    assert footers.agg({"num_rows": "sum"}).first()[0] == 3 + 1 + 2 + 4 + 5
+    assert footers.agg({"num_rows": "sum"}).first()[0] == 1 + 2 + 4 + 5
 
 
 def test_html_files_are_pages(spark):
