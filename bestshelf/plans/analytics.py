@@ -198,6 +198,40 @@ def price_drop_alerts(spark: SparkSession, data_dir: str,
                        .alias("drop_pct"))
 
 
+def listing_churn_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset and UTC day: how much of the day's closing listing is new.
+
+    A day's closing snapshot is its latest landed minute; its names are the
+    distinct non-null names there.  The previous closing snapshot is that of
+    the dataset's latest earlier day with snapshots.  Columns: dataset, day,
+    names, new_names (not in the previous closing snapshot; all names on a
+    dataset's first day), churn = new_names / names (null when no names).
+    """
+    prepare(spark)
+    per_name = _per_name(landed_snapshot_rows(spark, data_dir))
+    snaps = per_name.select("dataset", "export_minute").distinct().withColumn(
+        "day", F.to_date("export_minute"))
+    closing = snaps.groupBy("dataset", "day").agg(F.max("export_minute").alias("export_minute"))
+    closing = previous_within(closing, ["dataset"], "day", "prev_day")
+    prev_close = closing.select("dataset", F.col("day").alias("prev_day"),
+                                F.col("export_minute").alias("prev_minute"))
+    closing = closing.join(prev_close, ["dataset", "prev_day"], "left")
+    names = per_name.where(F.col("name").isNotNull()).select("dataset", "export_minute", "name")
+    today = names.join(closing.select("dataset", "export_minute", "day", "prev_minute"),
+                       ["dataset", "export_minute"])
+    before = names.select("dataset", F.col("export_minute").alias("prev_minute"), "name",
+                          F.lit(True).alias("seen"))
+    marked = today.join(before, ["dataset", "prev_minute", "name"], "left")
+    counts = marked.groupBy("dataset", "day").agg(
+        F.count(F.lit(1)).alias("names"),
+        F.sum(F.when(F.col("seen").isNull(), 1).otherwise(0)).cast("long").alias("new_names"))
+    return (closing.select("dataset", "day").join(counts, ["dataset", "day"], "left")
+            .select("dataset", "day", F.coalesce("names", F.lit(0)).alias("names"),
+                    F.coalesce("new_names", F.lit(0)).alias("new_names"),
+                    F.when(F.col("names") > 0, F.col("new_names") / F.col("names"))
+                    .alias("churn")))
+
+
 EXACT_BELOW = 2000
 
 
@@ -441,3 +475,21 @@ FROM q c JOIN p USING (dataset, export_minute)
 JOIN q o ON o.dataset = c.dataset AND o.export_minute = p.prev_minute AND o.name = c.name
 WHERE o.sale > 0 AND c.sale <= o.sale * (1 - {DROP_SHARE})
 """
+
+LISTING_CHURN_BY_DAY_SQL = f"""
+WITH r AS ({LANDED_SNAPSHOT_ROWS_SQL}),
+snaps AS (SELECT DISTINCT dataset, export_minute, CAST(export_minute AS DATE) AS day FROM r),
+closing AS (SELECT dataset, day, max(export_minute) AS export_minute FROM snaps GROUP BY ALL),
+c AS (SELECT *, lag(export_minute) OVER (PARTITION BY dataset ORDER BY day) AS prev_minute
+      FROM closing),
+n AS (SELECT DISTINCT dataset, export_minute, name FROM r WHERE name IS NOT NULL),
+t AS (SELECT c.dataset, c.day, n.name,
+             EXISTS (SELECT 1 FROM n p WHERE p.dataset = c.dataset
+                     AND p.export_minute = c.prev_minute AND p.name = n.name) AS seen
+      FROM c JOIN n ON n.dataset = c.dataset AND n.export_minute = c.export_minute),
+k AS (SELECT dataset, day, count(*) AS names, count(*) FILTER (WHERE NOT seen) AS new_names
+      FROM t GROUP BY ALL)
+SELECT c.dataset, c.day, coalesce(k.names, 0) AS names, coalesce(k.new_names, 0) AS new_names,
+       CASE WHEN k.names > 0 THEN k.new_names / k.names END AS churn
+FROM c LEFT JOIN k USING (dataset, day)
+"""
