@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from bestshelf.sources.tables import read_table
 
 #: Text gathered in one block, in characters; a longer text is a block by itself.
 BLOCK_CHARS = 16_000_000
+#: Documents put together or decoded at once, so that a worker holds few texts.
+DOCUMENTS = 250
 
 
 def _pack_numbers(values: np.ndarray) -> bytes:
@@ -92,7 +95,7 @@ class _Block:
         cuts = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
         lists = [_pack_words([words[i] for i in order[a:b].tolist()])
                  for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        flat = np.concatenate(self.texts).astype(np.int64)
+        flat = np.concatenate(self.texts)
         return (hashlib.md5(b"".join(lists)).hexdigest(), self.keys,
                 [len(t) for t in self.texts], _pack_numbers(place[flat]), lists)
 
@@ -156,12 +159,12 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 table = [ids for part in range(parts) for ids in _unpack_ids(packed[part])]
                 places = _unpack_numbers(row["places"])
                 ends = np.cumsum(row["lengths"], dtype=np.int64).tolist()
-                for a in range(0, len(ends), 1000):
-                    texts = [b"".join(map(table.__getitem__, places[s:e].tolist())) for s, e in
-                             zip([ends[a - 1] if a else 0, *ends[a:a + 999]], ends[a:a + 1000],
-                                 strict=False)]
+                bounds = list(zip([0, *ends[:-1]], ends, strict=True))
+                for a in range(0, len(ends), DOCUMENTS):
+                    texts = [b"".join(map(table.__getitem__, places[s:e].tolist()))
+                             for s, e in bounds[a:a + DOCUMENTS]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(row["doc_ids"][a:a + 1000], key_type),
+                        [pa.array(row["doc_ids"][a:a + DOCUMENTS], key_type),
                          pa.array(texts, pa.binary())], ["doc_id", "ids"])
 
     tables = (blocks.select("block", F.posexplode("words").alias("part", "words"))
@@ -193,18 +196,18 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
 
     def decode(batches):
         for batch in batches:
-            ids = [np.frombuffer(v or b"", "<u4") for v in batch.column("ids").to_pylist()]
-            if not ids:
-                continue
-            found = _pieces(spec).take(pa.array(np.concatenate(ids)))
-            data = found.buffers()[2].to_pybytes() if found.buffers()[2] else b""
-            starts = np.frombuffer(found.buffers()[1], np.int64)[:len(found) + 1]
-            ends = starts[np.cumsum([len(v) for v in ids])].tolist() if len(found) else [0] * len(ids)
-            texts = [data[a:b].decode("utf-8", "replace")
-                     for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())],
-                ["doc_id", "ids", "text"])
+            for a in range(0, batch.num_rows, DOCUMENTS):
+                part = batch.slice(a, DOCUMENTS)
+                ids = [np.frombuffer(v or b"", "<u4") for v in part.column("ids").to_pylist()]
+                found = _pieces(spec).take(pa.array(np.concatenate(ids)))
+                starts = np.concatenate(([0], np.cumsum(pc.binary_length(found))))
+                ends = starts[np.cumsum([len(v) for v in ids])].astype(np.int64).tolist()
+                data = b"".join(found.to_pylist()) if len(found) else b""
+                texts = [data[s:e].decode("utf-8", "replace")
+                         for s, e in zip([0, *ends[:-1]], ends, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())],
+                    ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(
