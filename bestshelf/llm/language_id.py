@@ -29,6 +29,8 @@ FIT_DOCUMENTS = 2000
 FIT_ROUNDS = 4
 #: Probability of a letter that no piece of a language holds.
 UNSEEN = 1e-7
+#: Runs scored in step.
+TOGETHER = 10_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,12 +84,12 @@ class PieceModel:
         p = self.probabilities[pieces]
         return np.maximum(p, UNSEEN) if length == 1 else p
 
-    def forward(self, letters: np.ndarray) -> np.ndarray:
+    def forward(self, letters: np.ndarray, steps=None) -> np.ndarray:
         """Probability of every beginning of every run: runs, places, languages."""
         n, width = letters.shape
         sums = np.zeros((n, width + 1, len(self.languages)))
         sums[:, 0] = 1
-        for start, length, pieces in self._steps(letters):
+        for start, length, pieces in steps or self._steps(letters):
             sums[:, start + length] += sums[:, start] * self._step_probability(pieces, length)
         return sums
 
@@ -97,7 +99,7 @@ class PieceModel:
         lengths = np.array([len(run) for run in runs])
         for low, high in ((0, 4), (4, 8), (8, 12), (12, 20), (20, MAX_RUN)):
             own = np.flatnonzero((lengths > low) & (lengths <= high))
-            for some in np.array_split(own, -(-len(own) // 50_000)) if len(own) else []:
+            for some in np.array_split(own, -(-len(own) // TOGETHER)) if len(own) else []:
                 sums = self.forward(_letters([runs[i] for i in some.tolist()]))
                 out[some] = np.log(sums[np.arange(len(some)), lengths[some]])
         return out
@@ -108,14 +110,17 @@ class PieceModel:
         lengths = np.array([len(run) for run in runs])
         for length in np.unique(lengths).tolist():
             same = np.flatnonzero(lengths == length)
-            for own in np.array_split(same, -(-len(same) // 50_000)):
+            for own in np.array_split(same, -(-len(same) // TOGETHER)):
                 letters = _letters([runs[i] for i in own.tolist()])
-                before = self.forward(letters)
+                steps = list(self._steps(letters))
+                before = self.forward(letters, steps)
                 after = np.zeros_like(before)
                 after[:, length] = counts[own] / before[:, length]
-                for start, size, pieces in reversed(list(self._steps(letters))):
+                for start, size, pieces in reversed(steps):
                     p = self._step_probability(pieces, size)
-                    np.add.at(expected, pieces, before[:, start] * p * after[:, start + size])
+                    uses = before[:, start] * p * after[:, start + size]
+                    for lang in range(uses.shape[1]):
+                        expected[:, lang] += np.bincount(pieces, uses[:, lang], len(expected))
                     after[:, start] += p * after[:, start + size]
         expected[-1] = 0
         return PieceModel(self.languages, self.hashes, expected / expected.sum(axis=0))
@@ -144,14 +149,13 @@ def fit(labelled: DataFrame, pieces: list[str], text_col: str = "text", lang_col
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, documents / n))])[F.col(lang_col)]
     chosen = labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
-    words = (chosen.select(lang_col, F.explode(F.split(text_col, r"\s+")).alias("word"))
-             .where("word != ''").groupBy(lang_col, "word").count().toPandas())
     languages = sorted(sizes)
-    who, runs = _runs(pa.array(words["word"], pa.string()))
-    counts: dict[str, np.ndarray] = {}
-    lang_no = words[lang_col].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
-    for run, lang, n in zip(runs, lang_no[who], words["count"].to_numpy()[who], strict=True):
-        counts.setdefault(run, np.zeros(len(languages)))[lang] += n
+    words = (chosen.select(F.col(lang_col).alias("lang"), F.explode(F.regexp_extract_all(
+                F.lower(text_col), F.lit(rf"\p{{L}}{{1,{MAX_RUN}}}"), F.lit(0))).alias("run"))
+             .groupBy("run").agg(*[F.count_if(F.col("lang") == lang).alias(str(i))
+                                   for i, lang in enumerate(languages)]).toArrow())
+    runs = words.column("run").to_pylist()
+    counts = np.stack([words.column(str(i)).to_numpy() for i in range(len(languages))], axis=1)
     hashed = {}
     for piece in pieces:
         value = np.zeros(1, np.uint64)
@@ -161,8 +165,8 @@ def fit(labelled: DataFrame, pieces: list[str], text_col: str = "text", lang_col
     even = np.full((len(hashed) + 1, len(languages)), 1 / len(hashed))
     even[-1] = 0
     model = PieceModel(languages, np.array(sorted(hashed), np.uint64), even)
-    for _ in range(FIT_ROUNDS if counts else 0):
-        model = model.refit(list(counts), np.array(list(counts.values())))
+    for _ in range(FIT_ROUNDS if runs else 0):
+        model = model.refit(runs, counts)
     return model
 
 
