@@ -71,6 +71,11 @@ def _spread_for_write(rows: DataFrame, order_col: str) -> DataFrame:
     return rows.repartition(tasks, *LAKE_PARTITIONS, bucket)
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or other marks, as an expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of its Hadoop file system (metadata only)."""
     jvm = spark._jvm
@@ -79,25 +84,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_lake(rows: DataFrame, root: str, copy_root: str | None = None,
-               columns=EXPORT_LAKE_COLUMNS) -> None:
+               columns=EXPORT_LAKE_COLUMNS, new: bool = False) -> None:
     """Land lake rows under ``root``, replacing only the partitions written.
 
     With ``copy_root`` the same rows are also written there as a
-    verification copy, from one computation of the rows.  Into an existing
-    lake the write uses dynamic partition overwrite (staged, then whole
-    partitions swapped in at commit); a lake that does not exist yet is
-    written directly, which gives the same result without the staging.
+    verification copy, from one computation of the rows.  Rows are staged and
+    whole partitions swapped in at commit, so landings that overlap keep each
+    other's partitions.  ``new`` says that the caller alone writes to a lake that
+    does not exist yet; it is then written directly, and an existing one fails.
     """
     order_col = "line_no" if "line_no" in columns else "row_index"
-    data = _spread_for_write(rows.select(*columns), order_col)
-    spark = rows.sparkSession
+    data = _spread_for_write(rows.select(*map(quoted, columns)), order_col)
     if copy_root is not None:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for target in ([root] if copy_root is None else [root, copy_root]):
-            mode = "dynamic" if path_exists(spark, target) else "static"
-            (data.write.mode("overwrite")
-             .option("partitionOverwriteMode", mode)
+            (data.write.mode("errorifexists" if new else "overwrite")
+             .option("partitionOverwriteMode", "static" if new else "dynamic")
              .option("compression", "snappy")
              .partitionBy(*LAKE_PARTITIONS)
              .parquet(target))

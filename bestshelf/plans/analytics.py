@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bestshelf.functions import unicode_forms
@@ -321,11 +321,14 @@ def consensus_ranking(spark: SparkSession, data_dir: str, start: str | None = No
         rows = rows.where(F.col("export_minute") >= F.to_timestamp(F.lit(start)))
     if end is not None:
         rows = rows.where(F.col("export_minute") < F.to_timestamp(F.lit(end)))
-    ranks = _name_ranks(_per_name(rows))
+    # Scraped ranks have gaps and may exceed the number of names, so points follow
+    # the order of the names within a snapshot, which is one page of listings.
+    order_within = Window.partitionBy("dataset", "export_minute").orderBy("rank")
+    ranks = _name_ranks(_per_name(rows)).withColumn("place", F.rank().over(order_within))
     sizes = ranks.groupBy("dataset", "export_minute").agg(F.count(F.lit(1)).alias("size"))
     per_dataset = sizes.groupBy("dataset").agg(F.count(F.lit(1)).alias("snapshots"))
     scored = ranks.join(sizes, ["dataset", "export_minute"]).withColumn(
-        "points", F.col("size") + 1 - F.col("rank"))
+        "points", F.col("size") + 1 - F.col("place"))
     totals = scored.groupBy("dataset", "name").agg(
         F.sum("points").alias("points"), F.count(F.lit(1)).alias("appearances"),
         F.avg("rank").alias("mean_rank"), F.min("rank").alias("best_rank"))

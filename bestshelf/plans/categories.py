@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bestshelf.functions.text import DEFAULT_BASE_URL
 from bestshelf.operators import categories as C
 from bestshelf.operators import extract as X
-from bestshelf.session import prepare
+from bestshelf.session import new_run_dir, prepare
 from bestshelf.sources.pages import page_items, read_pages
 from bestshelf.sources.tables import category_tree, crawl_requests, table_path
 
@@ -69,12 +69,18 @@ def dataset_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_group_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: requests whose group is not configured, unchanged."""
+    """Quarantine: requests whose group is not configured, unchanged.
+
+    They are written as a table of the run's folder and read back.
+    """
     prepare(spark)
     resolved = C.resolve_requests(crawl_requests(spark, data_dir),
                                   category_tree(spark, data_dir))
-    return (resolved.where(F.col("error") == "unknown_group")
-            .select("request_id", "group_name", "sub_group_name", "requested_at"))
+    quarantine = f"{new_run_dir(spark, 'crawl-requests')}/unknown-group"
+    (resolved.where(F.col("error") == "unknown_group")
+     .select("request_id", "group_name", "sub_group_name", "requested_at")
+     .write.parquet(quarantine))
+    return spark.read.parquet(quarantine)
 
 
 def dataset_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

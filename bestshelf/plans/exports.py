@@ -87,7 +87,7 @@ def land_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     run = new_run_dir(spark, "land-csv-exports")
     root, copy = f"{run}/lake", f"{run}/verification-copy"
-    L.write_lake(E.landed_rows(export_rows(spark, data_dir)), root, copy_root=copy)
+    L.write_lake(E.landed_rows(export_rows(spark, data_dir)), root, copy_root=copy, new=True)
     return L.read_lake(spark, root)
 
 
@@ -106,7 +106,7 @@ def read_parquet_table(spark: SparkSession, data_dir: str, dataset: str | None =
     prepare(spark)
     run = new_run_dir(spark, "lake-scan")
     root = f"{run}/lake"
-    L.write_lake(E.landed_rows(export_rows(spark, data_dir)), root)
+    L.write_lake(E.landed_rows(export_rows(spark, data_dir)), root, new=True)
     return L.read_lake(spark, root, dataset=dataset, day=day)
 
 
@@ -175,7 +175,10 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: export lines breaking the listing format, with the rules broken."""
+    """Quarantine: export lines breaking the listing format, with the rules broken.
+
+    They are written as a table of the run's folder and read back.
+    """
     prepare(spark)
     records = E.csv_records(export_rows(spark, data_dir))
 
@@ -190,8 +193,10 @@ def validate_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
                       lambda x: x.isNotNull())
-    return (records.select("file_path", "line_no", failed.alias("failed"))
-            .where(F.size("failed") > 0))
+    quarantine = f"{new_run_dir(spark, 'export-lines')}/quarantine"
+    (records.select("file_path", "line_no", failed.alias("failed"))
+     .where(F.size("failed") > 0).write.parquet(quarantine))
+    return spark.read.parquet(quarantine)
 
 
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +234,7 @@ def parquet_footer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     run = new_run_dir(spark, "footer-audit")
     root = f"{run}/lake"
-    L.write_lake(E.landed_rows(export_rows(spark, data_dir)), root)
+    L.write_lake(E.landed_rows(export_rows(spark, data_dir)), root, new=True)
     return L.footer_audit(spark, root)
 
 
@@ -243,7 +248,7 @@ def verify_landed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "verify-landing")
     root = f"{run}/lake"
     expected = E.landed_rows(export_rows(spark, data_dir))
-    L.write_lake(expected, root)
+    L.write_lake(expected, root, copy_root=f"{run}/verification-copy", new=True)
     L.footer_audit(spark, root).write.mode("overwrite").parquet(f"{run}/footer-audit")
     return L.multiset_difference(L.read_lake(spark, root), expected, E.LAKE_COLUMNS,
                                  "lake_only", "source_only")
@@ -256,7 +261,7 @@ def minute_lake_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = E.run_minute_lines(rows)
     run = new_run_dir(spark, "minute-landing")
     root = f"{run}/lake"
-    L.write_lake(E.lake_rows(lines, minute_col="run_minute"), root)
+    L.write_lake(E.lake_rows(lines, minute_col="run_minute"), root, new=True)
     return L.read_lake(spark, root)
 
 
@@ -487,7 +492,8 @@ def land_csv_dir(spark: SparkSession, source: str, root: str, run_ts: str,
                  copy_root: str | None = None) -> DataFrame:
     """Land every CSV export file directly in ``source`` under the run's minute.
 
-    Each file's stem is its dataset; ``run_ts`` ('YYYY-MM-DD HH:MM[:SS]',
+    Each file's stem is its dataset, and all its columns are landed: those of a
+    listing as such, others as text, null for files without them.  ``run_ts`` ('YYYY-MM-DD HH:MM[:SS]',
     UTC) gives the minute partition.  Only the dataset-minutes written are
     replaced; an empty folder changes nothing.  Returns the rows landed.
     """
@@ -501,13 +507,16 @@ def land_csv_dir(spark: SparkSession, source: str, root: str, run_ts: str,
         return F.col(c) if c in files.columns else F.lit(None).cast("string")
 
     minute = F.to_timestamp(F.lit(run_ts))
+    listing = {c.lower() for c in (*E.LAKE_COLUMNS, "file_path", "file_name")}
+    others = [c for c in files.columns if c.lower() not in listing]
     rows = files.select(
         "dataset", *E.minute_parts(minute), "line_no",
         F.expr("try_cast(row_index AS BIGINT)").alias("row_index") if "row_index" in files.columns
         else F.lit(None).cast("long").alias("row_index"),
         whole_number(text("rank")).alias("rank"),
-        *[text(c).alias(c) for c in ("name", "original_price", "sale_price")])
-    L.write_lake(rows, root, copy_root=copy_root)
+        *[text(c).alias(c) for c in ("name", "original_price", "sale_price")],
+        *map(L.quoted, others))
+    L.write_lake(rows, root, copy_root=copy_root, columns=rows.columns)
     return rows
 
 

@@ -158,8 +158,13 @@ def read_json_record_files(spark: SparkSession, folder: str) -> DataFrame:
           .withColumn("__path", F.col("_metadata.file_path")))
     from_folder = F.regexp_extract("__path", r"/dataset=([^/]*)/[^/]*$", 1)
     from_name = F.regexp_extract("__path", r"([^/]*?)(\.[^./]*)?$", 1)
-    dataset = F.url_decode(F.regexp_replace(
-        F.when(from_folder != "", from_folder).otherwise(from_name), r"\+", "%2B"))
+
+    def unescape(text):
+        return F.url_decode(F.regexp_replace(text, r"\+", "%2B"))
+
+    # Paths escape the names once, partition folders escape their values before that.
+    dataset = F.when(from_folder != "", unescape(unescape(from_folder))).otherwise(
+        unescape(from_name))
     return df.select(dataset.alias("dataset"), whole_number("rank").alias("rank"),
                      "name", "original_price", "sale_price")
 

@@ -17,11 +17,12 @@ from pyspark.sql import types as T
 
 from bestshelf.functions.text import MISSING_TOKENS, file_stem, null_if_missing
 
-MAX_COLUMNS = 64
 # Never produced by a CSV writer: an unquoted empty field reads as null, a
 # quoted empty field as ''.
 _NULL_MARK = "\u0001"
-MAX_HEADER_NAMES = 10_000
+# The narrowest schema: room for a header whose names hold line breaks, which
+# the count of its first line's commas may miss.
+_LEAST_COLUMNS = 64
 
 
 def _direct_children(spark: SparkSession, folder: str) -> str:
@@ -31,12 +32,22 @@ def _direct_children(spark: SparkSession, folder: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/")
 
 
+def _widest_header(spark: SparkSession, folder: str) -> int:
+    """At least the number of names in the widest header, from each file's first line."""
+    lines = (spark.read.option("pathGlobFilter", "*.csv").text(folder)
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("path"),
+                     (F.length("value") - F.length(F.replace("value", F.lit(","))) + 1).alias("n"),
+                     F.monotonically_increasing_id().alias("id")))
+    firsts = lines.groupBy("path").agg(F.min(F.struct("id", "n")).alias("first"))
+    return max(firsts.agg(F.max("first.n")).first()[0] or 0, _LEAST_COLUMNS)
+
+
 def _seen_before(h, i):
     return F.size(F.filter(F.slice(F.col("header"), 1, i), lambda x: x == h))
 
 
-def read_csv_dir(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMNS,
-                 tokens=MISSING_TOKENS) -> DataFrame:
+def read_csv_dir(spark: SparkSession, folder: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Every ``*.csv`` directly in ``folder`` as rows of text, bound by header name.
 
     Columns: file_path, file_name, dataset (the file stem), line_no (1-based
@@ -44,11 +55,13 @@ def read_csv_dir(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMN
     files; a name a file lacks is null there.  Values equal to a missing
     token become null.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns)])
+    width = _widest_header(spark, folder)
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     raw = (spark.read.schema(schema).option("header", "false").option("multiLine", "true")
            .option("quote", '"').option("escape", '"').option("nullValue", _NULL_MARK)
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("pathGlobFilter", "*.csv").option("encoding", "UTF-8").csv(folder)
+           .option("pathGlobFilter", "*.csv").option("encoding", "UTF-8")
+           .option("maxColumns", str(max(width, 20_480))).csv(folder)
            .withColumn("file_path", F.col("_metadata.file_path"))
            .withColumn("file_name", F.col("_metadata.file_name"))
            # Files are read whole by one task (multi-line mode), so this id
@@ -57,7 +70,7 @@ def read_csv_dir(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMN
     parent = F.url_decode(F.regexp_replace(F.regexp_replace("file_path", "/[^/]*$", ""),
                                            r"\+", "%2B"))
     raw = raw.where(parent == F.lit(_direct_children(spark, folder)))
-    cells = F.array(*[F.col(f"c{i}") for i in range(max_columns)])
+    cells = F.array(*[F.col(f"c{i}") for i in range(width)])
     first = raw.groupBy("file_path").agg(F.min("row_id").alias("row_id"))
     headers = (raw.join(first, ["file_path", "row_id"])
                .select("file_path", F.transform(cells, lambda c, i: F.when(
@@ -72,9 +85,7 @@ def read_csv_dir(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMN
             _seen_before(h, i) == 0, h).otherwise(
             F.concat(h, F.lit("."), _seen_before(h, i).cast("string"))))).alias("header"))
     names = [r["n"] for r in headers.select(F.explode("header").alias("n"))
-             .where(F.col("n").isNotNull()).distinct().limit(MAX_HEADER_NAMES + 1).collect()]
-    if len(names) > MAX_HEADER_NAMES:
-        raise ValueError("too many distinct CSV header names")
+             .where(F.col("n").isNotNull()).distinct().collect()]
     data = raw.join(first.withColumnRenamed("row_id", "header_row"), "file_path").where(
         F.col("row_id") != F.col("header_row")).join(headers, "file_path")
     keyed = F.map_from_arrays(

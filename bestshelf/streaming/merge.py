@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from bestshelf.operators import exports as E
 from bestshelf.operators import lake as L
@@ -49,10 +48,9 @@ class WinnerMerge:
         self.row_key = list(row_key)
 
     def _state(self):
-        try:
-            versions = self.spark.read.parquet(self.state)
-        except AnalysisException:
+        if not L.path_exists(self.spark, self.state):
             return None
+        versions = self.spark.read.parquet(self.state)
         latest = versions.agg(F.max("v")).first()[0]
         return versions.where(F.col("v") == latest).drop("v")
 
@@ -103,10 +101,7 @@ def landing_merge(spark: SparkSession, lake_root: str, state: str) -> WinnerMerg
     """Lake landing: per (dataset, folder minute) the latest-written file wins."""
 
     def read_rows():
-        try:
-            return L.read_lake(spark, lake_root)
-        except AnalysisException:
-            return None
+        return L.read_lake(spark, lake_root) if L.path_exists(spark, lake_root) else None
 
     return WinnerMerge(spark, lake_root, state, group=("dataset", "export_minute"),
                        order=("file_modified_at",), to_rows=E.lake_rows,
@@ -128,10 +123,7 @@ def latest_listings_merge(spark: SparkSession, table: str, state: str) -> Winner
     """Current listings: per dataset the newest snapshot, then the landing's file rule."""
 
     def read_rows():
-        try:
-            return read_current(spark, table)
-        except AnalysisException:
-            return None
+        return read_current(spark, table) if L.path_exists(spark, table) else None
 
     return WinnerMerge(spark, table, state, group=("dataset",),
                        order=("export_minute", "file_modified_at"), to_rows=current_rows,
