@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -22,6 +22,11 @@ REMEMBERED_PIECES = 500_000
 # A space inside a run of white space, and the spaces that begin a word.
 _SPACE_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
+# A word of Latin letters, the marks behind it, and a next line that begins with a letter.
+# An apostrophe may begin a contraction and "<" a special token, so they are no marks here.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+_MARK = r"[!-&(-/:;=-@\[-`{-~]"
+_PLAIN_WORD = re.compile(rf"({_LETTER}+)(?:({_MARK}+\n?)((?<=\n){_LETTER}.*)?)?", re.DOTALL)
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -46,19 +51,56 @@ def split_pieces(text: str) -> list[str]:
     return (_WORD_START.split(text) if _SPACE_RUN.search(text) else text.split(" "))
 
 
-class _PieceIds(dict):
-    """Ids of ``" " + piece`` as little-endian 32-bit integers, filled on demand."""
+class _Spelling(dict):
+    """Code points as the vocabulary spells them, filled on demand."""
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.spell = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelt = self.spell(chr(code))[0][0]
+        return spelt
+
+
+class _PieceIds(dict):
+    """Ids of ``before + piece`` as little-endian 32-bit integers, filled on demand.
+
+    Most new pieces are a plain word with marks and perhaps the next line behind it.
+    The tokenizer never joins those parts, so the word goes straight to its merge
+    step and the rest is looked up.  Any other piece is encoded as a text.
+    """
+
+    def __init__(self, tokenizer, before: str = " "):
+        super().__init__()
+        self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
+        self.spelling, self.marks = _Spelling(tokenizer), {}
+        self.line_starts = _PieceIds(tokenizer, "") if before else self
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = self.encode(" " + piece)
+        parts = _PLAIN_WORD.fullmatch(piece)
+        if not parts:
+            ids = self.encode(self.before + piece)
+        elif (word := parts[1]) == piece:
+            spelt = (self.before + piece).translate(self.spelling)
+            ids = array("I", [token.id for token in self.model.tokenize(spelt)]).tobytes()
+        else:
+            if (marks := parts[2]) not in self.marks:
+                self.marks[marks] = self.encode(marks)
+            ids = self[word] + self.marks[marks]
+            if parts[3]:
+                ids += self.line_starts[parts[3]]
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def forget(self) -> None:
+        """Drop everything once more than ``REMEMBERED_PIECES`` are held."""
+        if len(self) + len(self.line_starts) > REMEMBERED_PIECES:
+            for known in (self, self.marks, self.line_starts, self.line_starts.marks):
+                known.clear()
 
 
 @lru_cache(maxsize=2)
@@ -71,8 +113,7 @@ def encode_text(text: str | None, spec: str) -> bytes:
     if not text:
         return b""
     known = _piece_ids(spec)
-    if len(known) > REMEMBERED_PIECES:
-        known.clear()
+    known.forget()
     first, *rest = split_pieces(text)
     return known.encode(first) + b"".join(map(known.__getitem__, rest))
 
