@@ -96,6 +96,14 @@ class _PieceIds(dict):
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def encode_whole(self, text: str | None) -> bytes:
+        """Ids of a whole text, from those of its pieces."""
+        if not text:
+            return b""
+        self.forget()
+        first, *rest = split_pieces(text)
+        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+
     def forget(self) -> None:
         """Drop everything once more than ``REMEMBERED_PIECES`` are held."""
         if len(self) + len(self.line_starts) > REMEMBERED_PIECES:
@@ -110,16 +118,12 @@ def _piece_ids(spec: str) -> _PieceIds:
 
 def encode_text(text: str | None, spec: str) -> bytes:
     """Ids of a whole text as little-endian 32-bit integers; a null text has none."""
-    if not text:
-        return b""
-    known = _piece_ids(spec)
-    known.forget()
-    first, *rest = split_pieces(text)
-    return known.encode(first) + b"".join(map(known.__getitem__, rest))
+    return _piece_ids(spec).encode_whole(text)
 
 
 def encoded_rows(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[tuple[object, bytes]]:
     """(first column, ids of the second column's text) of every row."""
+    encode = _piece_ids(spec).encode_whole  # looked up once: it compares the whole file's content
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            yield key, encode_text(text.as_py(), spec)
+            yield key, encode(text.as_py())
