@@ -126,16 +126,14 @@ def read_store(spark: SparkSession, path: str, with_ids: bool = True) -> DataFra
         for batch in batches:
             for row in batch.to_pylist():
                 ends = np.cumsum(row["lengths"], dtype=np.int64)
-                out = []
-                for end, length in zip(ends.tolist(), row["lengths"], strict=True):
-                    ids = tokens_at(row["levels"], np.arange(end - length, end))
-                    out.append((zlib.crc32(ids.astype("<u4").tobytes()),
-                                ids.astype(np.int32) if with_ids else None))
+                ids = tokens_at(row["levels"], np.arange(ends[-1])).astype("<u4", copy=False)
+                texts = np.split(ids, ends[:-1])
                 arrays = [pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type),
                           pa.array(ends - row["lengths"] + row["start"]),
                           pa.array(row["lengths"], pa.int64()),
-                          pa.array([crc for crc, _ in out], pa.int64()),
-                          pa.array([ids for _, ids in out], pa.list_(pa.int32()))]
+                          pa.array([zlib.crc32(own) for own in texts], pa.int64()),
+                          pa.array([own.view("<i4") if with_ids else None for own in texts],
+                                   pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays(
                     arrays, ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
