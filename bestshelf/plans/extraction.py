@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bestshelf.functions.keywords import (active_keywords, label_by_keywords,
                                           matched_keywords_expr, name_keyword_pairs)
 from bestshelf.operators import extract as X
-from bestshelf.session import new_run_dir, prepare
+from bestshelf.session import new_run_dir, prepare, work_dir
 from bestshelf.sources.pages import distinct_pages, page_items
 from bestshelf.sources.tables import food_keywords
 
@@ -239,10 +239,14 @@ def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per url, the listings of its latest capture that produced any."""
+    """Per url, the listings of its latest capture that produced any.
+
+    The listings are checkpointed, so that both sides of the join share one extraction.
+    """
     prepare(spark)
+    work_dir(spark)
     listings = X.with_row_index(_listings(spark, data_dir, keep=("url", "captured_at"),
-                                          by_page=True))
+                                          by_page=True)).checkpoint()
     latest = (listings.groupBy("url")
               .agg(F.max(F.struct("captured_at", "page_id")).alias("w"))
               .select("url", F.col("w.page_id").alias("page_id")))

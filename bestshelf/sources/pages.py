@@ -29,31 +29,33 @@ def spread_for_parsing(pages: DataFrame, scan: DataFrame | None = None,
     return pages
 
 
+# With the place of its first copy, a repeated page takes about 200 bytes.
 MAX_REDELIVERED_BROADCAST = 1_000_000
 
 
 def drop_redelivered_pages(pages: DataFrame, max_broadcast: int = MAX_REDELIVERED_BROADCAST):
     """Keep one copy of each page delivered more than once, before any parsing.
 
-    Repeated page ids are found on the page_id column alone (8 bytes a row,
-    combined map-side).  Pages that arrived once pass through untouched;
-    only the repeated pages (identical copies) are shuffled and made
-    distinct, behind a size-checked broadcast of their ids.  Returns
-    ``(pages, deduplicated)``; with more than ``max_broadcast`` repeated ids
-    the pages are returned as they are and ``deduplicated`` is False, so the
-    caller deduplicates the extracted items instead.
+    ``pages`` is a file scan; copies of a page are told apart by file and row.
+    Repeated ids are found on the page_id column alone (8 bytes a row, combined
+    map-side), then the place of their first copy, and one scan of the pages leaves
+    the other copies out behind a size-checked broadcast, without a shuffle.  Pages
+    without an id are all kept.  Returns ``(pages, deduplicated)``; with more than
+    ``max_broadcast`` repeated ids the pages are returned as they are and
+    ``deduplicated`` is False, so the caller drops the copies instead.
     """
-    repeated = (pages.select("page_id").groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("page_id"))
+    repeated = (pages.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
+                .where("n > 1 AND page_id IS NOT NULL").select("page_id"))
     found = repeated.limit(max_broadcast + 1).count()
     if found == 0:
         return pages, True
     if found > max_broadcast:
         return pages, False
-    hot = F.broadcast(repeated)
-    once = pages.join(hot, "page_id", "left_anti")
-    copies = pages.join(hot, "page_id", "left_semi").distinct()
-    return once.unionByName(copies), True
+    placed = pages.withColumn("__place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    first = (placed.select("page_id", "__place").join(F.broadcast(repeated), "page_id", "left_semi")
+             .groupBy("page_id").agg(F.min("__place").alias("__first")))
+    return (placed.join(F.broadcast(first), "page_id", "left")
+            .where("__first IS NULL OR __first = __place").select(*pages.columns)), True
 
 
 def page_items(spark: SparkSession, data_dir: str, keys=PAGE_KEYS,
@@ -68,14 +70,11 @@ def page_items(spark: SparkSession, data_dir: str, keys=PAGE_KEYS,
     pages are dropped before parsing and the items need no shuffle.
     """
     scan = shop_pages(spark, data_dir).select(*keys, "html")
-    pages = scan
+    pages, done = (scan, False) if by_page else drop_redelivered_pages(scan)
     if urls is not None:
         wanted = urls.select(F.col(urls.columns[0]).alias("url")).distinct()
         pages = pages.join(wanted, "url", "left_semi").select(*keys, "html")
-    if by_page:
-        return dedupe_page_items(extract_items(spread_for_parsing(pages, scan)))
-    unique, done = drop_redelivered_pages(pages)
-    items = extract_items(spread_for_parsing(unique, scan))
+    items = extract_items(spread_for_parsing(pages, scan))
     return items if done else dedupe_page_items(items)
 
 
@@ -91,9 +90,9 @@ def read_pages(spark: SparkSession, path: str, urls: DataFrame | None = None) ->
     exact text.  The url table is deduplicated and semi-joined, so a page is
     never repeated by the join.
     """
-    pages = spark.read.parquet(path)
+    pages, done = drop_redelivered_pages(spark.read.parquet(path))
     if urls is not None:
         wanted = urls.select(F.col(urls.columns[0]).alias("url")).where(
             F.col("url").isNotNull()).distinct()
         pages = pages.join(wanted, "url", "left_semi")
-    return pages.dropDuplicates(["page_id"])
+    return pages if done else pages.dropDuplicates(["page_id"])

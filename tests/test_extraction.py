@@ -165,6 +165,33 @@ def test_redelivery_dedup_paths_agree(spark):
     assert pages.count() > pages.select("page_id").distinct().count()
 
 
+def test_pages_are_scanned_and_parsed_once(spark):
+    import os
+    from bestshelf.plans import categories, extraction
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for job, scans, parses in (
+            (extraction.explode_items, 1, 1), (categories.read_captured_pages, 1, 0),
+            (extraction.latest_snapshot_per_url, 0, 0)):  # both happen before its checkpoint
+        plan = job(spark, odd)._jdf.queryExecution().sparkPlan().toString()
+        reads = [line for line in plan.splitlines() if "FileScan" in line and "html#" in line]
+        assert (len(reads), plan.count("MapInArrow")) == (scans, parses), job.__name__
+
+
+def test_latest_snapshot_is_the_newest_capture_with_listings(spark, tmp_path):
+    from datetime import datetime
+    from bestshelf.plans import extraction
+    rows = [(1, "a", datetime(2024, 1, 1, 10), page(item(name="old"))),
+            (2, "a", datetime(2024, 1, 1, 11), page(item(name=None), item(rank="2", name="new"))),
+            (2, "a", datetime(2024, 1, 1, 11), page(item(name=None), item(rank="2", name="new"))),
+            (3, "a", datetime(2024, 1, 1, 12), page(item(rank=None))),
+            (4, "b", datetime(2024, 1, 1, 9), page(item(name="only")))]
+    (spark.createDataFrame(rows, "page_id long, url string, captured_at timestamp, html string")
+     .repartition(3).write.parquet(f"{tmp_path}/shop_pages.parquet"))
+    got = extraction.latest_snapshot_per_url(spark, str(tmp_path)).collect()
+    assert sorted((r.url, r.page_id, r.position, r.row_index, r.name) for r in got) == [
+        ("a", 2, 2, 0, "new"), ("b", 4, 1, 0, "only")]
+
+
 def test_matches_independent_extractor_on_all_pages(sf001):
     import os
 
