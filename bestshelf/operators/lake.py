@@ -55,20 +55,19 @@ LAKE_SCHEMA = lake_schema()
 ROWS_PER_FILE = 1_000_000
 
 
-def _spread_for_write(rows: DataFrame, order_col: str) -> DataFrame:
-    # Hash-partition on the partition keys plus a bucket of the line number:
-    # a lake partition below ROWS_PER_FILE rows goes to one task (one file),
-    # and a very large dataset-minute is split into buckets across tasks
-    # instead of landing in one.  Unlike range partitioning this needs no
-    # sampling pass over the rows.  The task count is explicit: lake
-    # partitions are many and small (a snapshot is one page of listings), and
-    # adaptive coalescing would otherwise fold them into a single task that
-    # writes every file in turn.
+def spread_for_write(rows: DataFrame, order_col: str, partitions=LAKE_PARTITIONS) -> DataFrame:
+    """Rows dealt so that a small partition is one file and a huge one is split.
+
+    Rows are hash-partitioned on the partition keys plus a bucket of the line number,
+    which needs no sampling pass over the rows.  The task count is explicit: lake
+    partitions are many and small (a snapshot is one page of listings), and adaptive
+    coalescing would otherwise fold them into a single task that writes every file.
+    """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism * 2)
     bucket = F.floor(F.col(order_col) / F.lit(ROWS_PER_FILE))
-    return rows.repartition(tasks, *LAKE_PARTITIONS, bucket)
+    return rows.repartition(tasks, *partitions, bucket)
 
 
 def quoted(name: str) -> str:
@@ -94,7 +93,7 @@ def write_lake(rows: DataFrame, root: str, copy_root: str | None = None,
     does not exist yet; it is then written directly, and an existing one fails.
     """
     order_col = "line_no" if "line_no" in columns else "row_index"
-    data = _spread_for_write(rows.select(*map(quoted, columns)), order_col)
+    data = spread_for_write(rows.select(*map(quoted, columns)), order_col)
     if copy_root is not None:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:

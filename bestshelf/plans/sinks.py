@@ -15,6 +15,7 @@ from bestshelf.functions.keywords import label_by_keywords
 from bestshelf.functions.text import whole_number
 from bestshelf.operators import exports as E
 from bestshelf.operators import sinks as S
+from bestshelf.operators.lake import spread_for_write
 from bestshelf.session import new_run_dir, prepare
 from bestshelf.sources.tables import export_rows, food_keywords
 
@@ -135,7 +136,8 @@ def label_listing_file(spark: SparkSession, data_dir: str,
         "original_price", "sale_price", "label",
         F.date_format("export_minute", "yyyyMMdd-HHmm").alias("minute"))
     out = new_run_dir(spark, "labelled-listing")
-    S.write_json_records(records, out, partition_by=("minute",))
+    S.write_json_records(spread_for_write(records, "line_no", ("minute",)), out,
+                         partition_by=("minute",))
     schema = T.StructType([
         T.StructField("export_minute", T.TimestampType()), T.StructField("line_no", T.LongType()),
         T.StructField("rank", T.LongType()), T.StructField("name", T.StringType()),

@@ -14,8 +14,9 @@ Per micro-batch:
    already in the table (a file may arrive over several batches), deduplicated
    by line number;
 3. the rows are checkpointed (cutting lineage from the table being
-   replaced), written with dynamic partition overwrite, and the new state is
-   saved as a version named by the batch id.
+   replaced), written with dynamic partition overwrite, and the new state
+   replaces the one before the last, so that two versions exist at most and a
+   stop while writing one leaves the other.
 
 Replaying a batch recomputes the same winners and rewrites the same groups,
 so reruns and redeliveries change nothing.
@@ -51,8 +52,8 @@ class WinnerMerge:
         if not L.path_exists(self.spark, self.state):
             return None
         versions = self.spark.read.parquet(self.state)
-        latest = versions.agg(F.max("v")).first()[0]
-        return versions.where(F.col("v") == latest).drop("v")
+        latest = versions.agg(F.max("batch_id")).first()[0]
+        return versions.where(F.col("batch_id") == latest).drop("batch_id", "slot")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         work_dir(self.spark)
@@ -84,9 +85,10 @@ class WinnerMerge:
                 rows = rows.unionByName(old.join(self.to_group_keys(kept), self.group_keys(),
                                                  "left_semi"))
         rows = rows.dropDuplicates(self.row_key).checkpoint(eager=True)
-        write_snappy_parquet(rows, self.table, partition_by=self.partition_by)
-        (winners.withColumn("v", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(self.state))
+        write_snappy_parquet(L.spread_for_write(rows, "line_no", self.partition_by), self.table,
+                             partition_by=self.partition_by)
+        version = winners.withColumns({"batch_id": F.lit(batch_id), "slot": F.lit(batch_id % 2)})
+        write_snappy_parquet(version, self.state, partition_by=("slot",))
 
     def group_keys(self):
         return self.partition_by
