@@ -14,6 +14,7 @@ partition visible, and rerunning it converges to the same lake.
 
 from __future__ import annotations
 
+import re
 import sys
 
 from pyspark import StorageLevel, cloudpickle
@@ -82,6 +83,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def any_path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob ``pattern`` (metadata only)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p))
+
+
 def write_lake(rows: DataFrame, root: str, copy_root: str | None = None,
                columns=EXPORT_LAKE_COLUMNS, new: bool = False) -> None:
     """Land lake rows under ``root``, replacing only the partitions written.
@@ -125,22 +132,52 @@ def read_lake(spark: SparkSession, root: str, dataset: str | None = None,
     return df.select(*columns)
 
 
+# The end of a file's path in a lake of bare folders: yyyy/MM/dd/HH/mm/<dataset>.snappy.parquet
+_BARE_PATH = r"/(\d{4})/(\d{2})/(\d{2})/(\d{2})/(\d{2})/([^/]+?)(?:\.snappy)?\.parquet$"
+
+
+def _bare_partitions(path: F.Column) -> dict[str, F.Column]:
+    return {name: F.regexp_extract(path, _BARE_PATH, group)
+            for group, name in enumerate(LAKE_PARTITIONS, start=1)}
+
+
+def read_bare_lake(spark: SparkSession, root: str, dataset: str | None = None,
+                   day: str | None = None) -> DataFrame:
+    """Read ``<root>/yyyy/MM/dd/HH/mm/<dataset>.snappy.parquet`` files with their own columns.
+
+    Dataset and time come from the path, as text, and replace columns of the same
+    names.  ``dataset`` and ``day`` ('YYYY-MM-DD') leave out other files before any is
+    opened.  Columns are merged by name; datasets whose columns disagree in type are
+    read one at a time.
+    """
+    folder = f"{day.replace('-', '/')}/*/*" if day else "*/*/*/*/*"
+    stem = "*" if dataset is None else re.sub(r"([\\*?\[\]{}])", r"\\\1", dataset)
+    files = (spark.read.option("mergeSchema", "true")
+             .option("pathGlobFilter", f"{stem}{{.snappy,}}.parquet")
+             .parquet(f"{root}/{folder}"))
+    # Paths are given with escapes, in which a plus sign stands for itself.
+    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+    return files.withColumns(_bare_partitions(path))
+
+
 def footer_audit(spark: SparkSession, root: str) -> DataFrame:
     """One row per Parquet data file under ``root``, from its footer only.
 
     Files are listed by the ``binaryFile`` source without reading their
-    content; executors open each file's footer.  Columns: path, dataset,
-    minute_path ('yyyy/MM/dd/HH/mm'), num_rows, num_columns, row_groups,
+    content; executors open each file's footer.  Both layouts are understood:
+    partition folders and bare folders (see ``read_bare_lake``).  Columns: path,
+    dataset, minute_path ('yyyy/MM/dd/HH/mm'), num_rows, num_columns, row_groups,
     codec ('MIXED' when column chunks differ), created_by.
     """
-    files = (spark.read.format("binaryFile")
-             .option("pathGlobFilter", "*.parquet")
-             .option("basePath", root)
-             .schema("path string, modificationTime timestamp, length long, content binary, "
-                     "year string, month string, day string, hour string, minute string, "
-                     "dataset string")
-             .load(root)
-             .select("path", "year", "month", "day", "hour", "minute", "dataset"))
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+    if any_path_matches(spark, f"{root}/year=*"):
+        files = (reader.option("basePath", root)
+                 .schema("path string, modificationTime timestamp, length long, content binary, "
+                         + ", ".join(f"{c} string" for c in LAKE_PARTITIONS))
+                 .load(root).select("path", *LAKE_PARTITIONS))
+    else:
+        files = (reader.option("recursiveFileLookup", "true").load(root).select("path")
+                 .withColumns(_bare_partitions(F.col("path"))))
     audited = files.select("path").mapInArrow(parquet_footers.read_footers,
                                               parquet_footers.FOOTER_SCHEMA)
     meta = files.select(

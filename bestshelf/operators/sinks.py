@@ -56,12 +56,13 @@ def write_json_records(df: DataFrame, path: str, partition_by=("dataset",),
 
 
 def read_json_records(spark: SparkSession, path: str, schema, arrays: bool = False) -> DataFrame:
-    """Read JSON records with a declared schema.
+    """Read JSON records with a declared schema, or with all their fields if it is None.
 
     ``arrays`` reads files holding one (possibly indented) array each;
     otherwise files are JSON Lines, which split across tasks.
     """
-    return (spark.read.schema(schema).option("multiLine", "true" if arrays else "false")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return (reader.option("multiLine", "true" if arrays else "false")
             .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
 
 

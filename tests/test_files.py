@@ -104,6 +104,40 @@ def test_label_json_file(spark):
     assert "찹쌀" in text and '"name":null' in text
 
 
+def test_label_json_file_keeps_other_fields(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    records = [{"name": "쌀", "seller": {"id": 7}, "tags": ["a"], "unit.price": 2.5, "label": 9},
+               {"seller": None}]
+    write(src, "a.json", json.dumps(records))
+    keywords = spark.createDataFrame([("쌀", True)], "keyword string, active boolean")
+    B.label_json_file(spark, str(src), f"{tmp_path}/out", keywords)
+    got = [json.loads(line) for f in sorted((tmp_path / "out").glob("*.json"))
+           for line in f.read_text(encoding="utf-8").splitlines()]
+    absent = {"rank": None, "original_price": None, "sale_price": None}
+    assert got == [{**absent, **records[0], "label": 1},
+                   {**absent, "name": None, "seller": None, "tags": None, "unit.price": None,
+                    "label": 0}]
+
+
+def test_lake_of_bare_folders(spark, tmp_path):
+    import pandas as pd
+    for place, frame in (("2024/03/01/10/05/shop a+b", {"rank": [1, 2], "name": ["x", "y"]}),
+                         ("2024/03/02/00/00/prices", {"rank": ["1"], "seller": ["s"]})):
+        path = tmp_path / f"{place}.snappy.parquet"
+        path.parent.mkdir(parents=True)
+        pd.DataFrame(frame).to_parquet(path, compression="snappy")
+    root = str(tmp_path)
+    got = L.read_bare_lake(spark, root, dataset="shop a+b").orderBy("rank").collect()
+    assert [r.asDict() for r in got] == [
+        {"rank": i, "name": n, "year": "2024", "month": "03", "day": "01", "hour": "10",
+         "minute": "05", "dataset": "shop a+b"} for i, n in ((1, "x"), (2, "y"))]
+    assert [r.seller for r in L.read_bare_lake(spark, root, day="2024-03-02").collect()] == ["s"]
+    audit = L.footer_audit(spark, root).collect()
+    assert {(r.dataset, r.minute_path, r.num_rows, r.codec) for r in audit} == {
+        ("shop a+b", "2024/03/01/10/05", 2, "SNAPPY"), ("prices", "2024/03/02/00/00", 1, "SNAPPY")}
+
+
 def test_keyword_join_path_matches_inline(spark):
     from bestshelf.functions.keywords import label_by_keywords
     names = spark.createDataFrame([("찹쌀",), ("steak",), ("TEA",), (None,), ("",), ("라 면",)],
