@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestshelf.functions import text
 from bestshelf.functions.text import DEFAULT_BASE_URL
 from bestshelf.operators import categories as C
 from bestshelf.operators import extract as X
@@ -106,10 +107,16 @@ def read_captured_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per configured URL: requests, captures, listings and the last capture time."""
+    """Per configured URL: requests, captures, listings and the last capture time.
+
+    A group's own URL counts as configured even when all its subgroups have codes,
+    because requests for an unknown subgroup resolve to it.
+    """
     prepare(spark)
     tree = category_tree(spark, data_dir)
-    urls = C.configured_urls(C.category_dimension(tree)).select("url").distinct()
+    groups = tree.select(text.listing_url("group_code", F.lit(None).cast("long")).alias("url"))
+    urls = (C.configured_urls(C.category_dimension(tree)).select("url")
+            .unionByName(groups).distinct())
     resolved = C.resolve_requests(crawl_requests(spark, data_dir), tree)
     requests = (resolved.where(F.col("error").isNull()).groupBy("url")
                 .agg(F.count(F.lit(1)).alias("requests")))

@@ -13,9 +13,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from bestshelf.plans import analytics
+from bestshelf.plans import categories as C
 from bestshelf.plans import extraction as E
 from bestshelf.plans import pipelines
 from bestshelf.session import work_dir
+from bestshelf.streaming.jobs import EXPORT_ROWS_SCHEMA
 from test_extraction import item, page
 
 BEST = "https://shop.example/best"
@@ -59,6 +62,10 @@ def tables(spark, tmp_path_factory):
 
 
 REPORTS = [
+    (C.listing_coverage, {
+        (BEST, 1, 3, 4, TEN + dt.timedelta(hours=1)), (f"{BEST}?groupCode=1", 1, 0, 0, None),
+        (f"{BEST}?groupCode=1&subGroupCode=11", 1, 0, 0, None),
+        (PANTRY, 1, 2, 201, TEN + dt.timedelta(days=1))}),
     (E.page_extraction_summary, {
         (1, BEST, TEN + dt.timedelta(seconds=5), 5, 3, 2, 2, 0, 1),
         (2, BEST, TEN + dt.timedelta(seconds=40), 1, 1, 0, 0, 0, 0),
@@ -145,3 +152,14 @@ def test_overall_export_writes_three_equal_files(spark, tables, url, size):
     assert [tuple(r.values()) for r in pq.ParquetFile(table).read().to_pylist()] == listings
     rejects = spark.read.parquet(f"{run}/rejects").collect()
     assert [r.error for r in rejects] == ([] if size else ["no_items"])
+
+
+def test_consensus_ranking_counts_places_not_scraped_ranks(spark, tmp_path):
+    rows = [(f"d/c/20240301-{at}/shop_a.csv", TEN, line, str(line), rank, name, "1", "1")
+            for at, names in (("1000", [("1", "a"), ("2", "b"), ("9", "c")]),
+                              ("1100", [("1", "b"), ("5", "a")]))
+            for line, (rank, name) in enumerate(names, start=1)]
+    spark.createDataFrame(rows, EXPORT_ROWS_SCHEMA).write.parquet(f"{tmp_path}/export_rows.parquet")
+    got = analytics.consensus_ranking(spark, str(tmp_path)).collect()
+    assert {(r.consensus_rank, r.name, r.points, r.appearances, r.mean_rank) for r in got} == {
+        (1, "b", 4, 2, 1.5), (2, "a", 4, 2, 3.0), (3, "c", 1, 1, 9.0)}
