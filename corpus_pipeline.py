@@ -16,11 +16,18 @@ from bestshelf.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without any letter, whose language cannot be told."""
+    """Drop texts without any letter and write the language found for the others into ``lang``.
+
+    If no text has a language to learn from, ``lang`` stays as it is.
+    """
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
     model = language_id.fit(docs, language_id.vocabulary())
-    rejected = (language_id.predict(docs, model)
-                .where(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id").distinct())
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    if not model.languages:
+        return docs
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return (language_id.predict(whole, model, id_col="row")
+            .select(*[F.col("lang_pred" if c == "lang" else f"doc_id.{c}").alias(c)
+                      for c in docs.columns]))
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
