@@ -3,9 +3,10 @@
 Assignments, access keys and long hex runs are reported as they are.  A shorter
 assigned secret or a bare 40-character key is only a weak candidate: it is
 reported when an identifier and an endpoint stand near it, as the parts of one
-credential do.  Candidates meet their counterparts in an interval join on text
-stretches of ``SCOPE`` characters, each of which is reduced to its outermost
-positions first, so a text full of identifiers makes no pairs.
+credential do.  For a 40-character key an access key's id nearby is enough, since
+the two make a whole credential.  Candidates meet their counterparts in an interval
+join on text stretches of ``SCOPE`` characters, each of which is reduced to its
+outermost positions first, so a text full of identifiers makes no pairs.
 
 Positions come from built-in functions alone: a text split at a pattern gives
 the lengths between matches, and running sums of those give the places.
@@ -23,6 +24,7 @@ from bestshelf.sources.tables import read_table
 SCOPE = 256
 MASK = "[secret]"
 
+_NAMED = r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{4,}"""
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
 #: Sure kinds in the order of their listing, then the parts of weak credentials.
@@ -30,9 +32,9 @@ PATTERNS = {
     "assign": ASSIGN,
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "key40": r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
-    "identifier": r"(?i:client_?id|access_?key_?id|username|account_?id)"
-                  r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{4,}""",
+    "key40": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
+    "identifier": r"(?i:client_?id|username|account_?id)" + _NAMED,
+    "access_id": r"(?i:access_?key_?id)" + _NAMED,
     "endpoint": r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\s\"'<>]{4,}",
 }
 SURE = ("assign", "access", "hex")
@@ -69,21 +71,23 @@ def _matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _linked(matches: DataFrame) -> DataFrame:
-    """The weak candidates near which both an identifier and an endpoint begin."""
+    """The weak candidates near which the other parts of a credential begin."""
     stretch = F.floor(F.col("start") / SCOPE)
-    parts = (matches.where(F.col("kind").isin("identifier", "access", "endpoint"))
-             .groupBy("row", stretch.alias("stretch"),
-                      (F.col("kind") == "endpoint").alias("is_endpoint"))
+    parts = (matches.where(F.col("kind").isin("identifier", "access_id", "access", "endpoint"))
+             .groupBy("row", stretch.alias("stretch"), F.col("kind").alias("part"))
              .agg(F.min("start").alias("first"), F.max("start").alias("last")))
     weak = (matches.where((F.col("kind") == "key40") | (
         (F.col("kind") == "assign") & F.col("value_length").between(MIN_WEAK, MIN_ASSIGNED - 1)))
-        .select("row", "doc_id", "start", "end", F.explode(
+        .select("row", "doc_id", "kind", "start", "end", F.explode(
             F.sequence(stretch - 1, stretch + 1)).alias("stretch")))
     near = ((F.col("last") >= F.col("start") - SCOPE) & (F.col("first") <= F.col("start") + SCOPE))
     return (weak.join(parts, ["row", "stretch"]).where(near)
-            .groupBy("row", "doc_id", "start", "end")
-            .agg(F.bool_or("is_endpoint").alias("e"), F.bool_or(~F.col("is_endpoint")).alias("i"))
-            .where("e AND i").select("row", "doc_id", F.lit("linked").alias("kind"), "start", "end"))
+            .groupBy("row", "doc_id", "kind", "start", "end")
+            .agg(F.bool_or(F.col("part") == "endpoint").alias("endpoint"),
+                 F.bool_or(F.col("part") != "endpoint").alias("identifier"),
+                 F.bool_or(F.col("part").isin("access_id", "access")).alias("access"))
+            .where("endpoint AND identifier OR access AND kind = 'key40'")
+            .select("row", "doc_id", F.lit("linked").alias("kind"), "start", "end"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
