@@ -27,6 +27,7 @@ _WORD_START = re.compile(r" (?=\S)")
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
 _MARK = r"[!-&(-/:;=-@\[-`{-~]"
 _PLAIN_WORD = re.compile(rf"({_LETTER}+)(?:({_MARK}+\n?)((?<=\n){_LETTER}.*)?)?", re.DOTALL)
+_PLAIN_LINE = re.compile(rf"({_LETTER}+)({_MARK}+\n)(?={_LETTER})")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -66,7 +67,7 @@ class _Spelling(dict):
 class _PieceIds(dict):
     """Ids of ``before + piece`` as little-endian 32-bit integers, filled on demand.
 
-    Most new pieces are a plain word with marks and perhaps the next line behind it.
+    Most new pieces are a plain word with marks and perhaps more lines behind it.
     The tokenizer never joins those parts, so the word goes straight to its merge
     step and the rest is looked up.  Any other piece is encoded as a text.
     """
@@ -85,14 +86,25 @@ class _PieceIds(dict):
             spelt = (self.before + piece).translate(self.spelling)
             ids = array("I", [token.id for token in self.model.tokenize(spelt)]).tobytes()
         else:
-            if (marks := parts[2]) not in self.marks:
-                self.marks[marks] = self.encode(marks)
-            ids = self[word] + self.marks[marks]
+            ids = self[word] + self.encode_marks(parts[2])
             if parts[3]:
-                ids += self.line_starts[parts[3]]
+                ids += self.line_starts.encode_lines(parts[3])
         self[piece] = ids
         return ids
 
+    def encode_marks(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self.encode(marks)
+        return self.marks[marks]
+
+    def encode_lines(self, lines: str) -> bytes:
+        """Ids of any number of lines, cut behind each that is a plain word with marks."""
+        ids, start = [], 0
+        while line := _PLAIN_LINE.match(lines, start):
+            ids += self[line[1]], self.encode_marks(line[2])
+            start = line.end()
+        return b"".join([*ids, self[lines[start:]]])
+
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
