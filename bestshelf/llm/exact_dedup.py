@@ -47,10 +47,16 @@ def copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that stay, with all their columns."""
-    dropped = copy_classes(docs, id_col, text_col).where(~F.col("kept")).select(
-        F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One row of each class, with all its columns: the one with the largest id.
+
+    Ids may be missing or repeated; of rows with the same id the largest text stays.
+    """
+    text = normalised(F.col(text_col))
+    return (docs.select(F.md5(text).alias("content_hash"), text.alias("text"),
+                        F.struct(*docs.columns).alias("row"))
+            .groupBy("content_hash", "text")
+            .agg(F.max_by("row", F.struct(f"row.{id_col}", f"row.{text_col}")).alias("row"))
+            .select("row.*"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
