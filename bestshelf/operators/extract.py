@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bestshelf.operators import html_items
+from bestshelf.operators import html_items, markup
 
 MAX_ITEMS = 200
 NA_TEXT = "N/A"
@@ -26,6 +26,7 @@ LISTING_FIELDS = ("rank", "name", "original_price", "sale_price")
 
 # Ship the parser by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[html_items.__name__])
+cloudpickle.register_pickle_by_value(sys.modules[markup.__name__])
 
 _ITEM_FIELDS = [
     T.StructField("position", T.IntegerType()),
@@ -73,7 +74,8 @@ def explode_items(items: DataFrame) -> DataFrame:
 
 def page_item_counts(items: DataFrame) -> DataFrame:
     """Per page: items found, items kept under the cap, items beyond it."""
-    per_page = items.groupBy("page_id").agg(F.max("items_found").alias("items_found"))
+    per_page = items.groupBy("page_id").agg(
+        F.coalesce(F.max("items_found"), F.lit(0)).alias("items_found"))
     kept = F.least(F.col("items_found"), F.lit(MAX_ITEMS)).cast("int")
     return per_page.select(
         "page_id", "items_found", kept.alias("items_kept"),
@@ -81,8 +83,9 @@ def page_item_counts(items: DataFrame) -> DataFrame:
 
 
 def reject_reason() -> F.Column:
-    """Why an item is rejected: no items on the page, no rank, or no name."""
-    return (F.when(F.col("position").isNull(), F.lit("no_items"))
+    """Why an item is rejected: its page has no items or fails to parse, no rank, or no name."""
+    return (F.when(F.col("items_found").isNull(), F.lit("parse_error"))
+            .when(F.col("position").isNull(), F.lit("no_items"))
             .when(F.col("rank").isNull(), F.lit("missing_rank"))
             .when(F.col("name").isNull(), F.lit("missing_name")))
 
@@ -98,7 +101,7 @@ def with_price_defaults(df: DataFrame) -> DataFrame:
 def split_rejects(items: DataFrame, keep=()) -> DataFrame:
     """Listings and rejects in one table, told apart by ``kind``.
 
-    Rejects carry an ``error`` (missing_rank, missing_name, no_items) and null
+    Rejects carry an ``error`` (missing_rank, missing_name, no_items, parse_error) and null
     fields; listings carry their fields with absent prices set to 'N/A'.
     ``keep`` names extra page columns to carry along.
     """

@@ -4,9 +4,8 @@ Spark has no HTML parser (its ``xpath`` functions need well-formed XML,
 which captured pages are not), so this module builds a light element tree
 per page with a small tokenizer (regular expressions plus
 HTML's implied-end rules for ``li`` and ``p``) and reads the listing
-items out of it.  It is deliberately small and self-contained: it imports
-nothing from the rest of the package, so it can be shipped to executors by
-value.
+items out of it.  It is deliberately small: together with the tag reader it
+uses, it can be shipped to executors by value.
 
 Layout of a listing page (all positions count element children of one tag):
 
@@ -32,6 +31,8 @@ from html import unescape
 
 import pyarrow as pa
 
+from bestshelf.operators.markup import TagReader
+
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split())
 HIDDEN_TEXT_TAGS = frozenset({"script", "style", "template", "noscript"})
@@ -105,7 +106,6 @@ def rendered_text(element):
     return " ".join("".join(parts).split())
 
 
-_TAG = re.compile(r"""<(/?)([A-Za-z][^\t\n\f\r />]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
 _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _RAW_END = {t: re.compile(r"</%s[\s/>]" % t, re.I) for t in ("script", "style")}
 _RCDATA_END = {t: re.compile(r"</%s[\s/>]" % t, re.I) for t in ("title", "textarea")}
@@ -198,7 +198,7 @@ class _TreeBuilder:
         pos = 0
         n = len(html)
         find = html.find
-        match_tag = _TAG.match
+        read_tag = TagReader(html).read
         while pos < n:
             lt = find("<", pos)
             if lt < 0:
@@ -208,8 +208,8 @@ class _TreeBuilder:
             if lt > pos:
                 text = html[pos:lt]
                 self.stack[-1].children.append(unescape(text) if "&" in text else text)
-            m = match_tag(html, lt)
-            if m is None:
+            found = read_tag(lt)
+            if found is None:
                 if html.startswith("<!--", lt):
                     close = find("-->", lt + 4)
                     pos = n if close < 0 else close + 3
@@ -220,8 +220,7 @@ class _TreeBuilder:
                     self.stack[-1].children.append("<")
                     pos = lt + 1
                 continue
-            pos = m.end()
-            closing, tag, raw_attrs = m.groups()
+            closing, tag, raw_attrs, pos = found
             if not tag.islower():
                 tag = tag.lower()
             if closing:
@@ -246,16 +245,13 @@ class _TreeBuilder:
 
 
 def parse_page(html):
-    """Parse markup into a tree; broken or cut-off markup never raises.
+    """Parse markup, however broken or cut off, into a tree.
 
     Returns the document root and the ``div`` elements that carry an ``id``
     attribute, in document order.
     """
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-    except Exception:
-        pass
+    builder.feed(html)
     return builder.root, builder.divs_with_id
 
 
@@ -351,7 +347,8 @@ def make_batch_extractor(key_columns, html_column, max_items):
 
     Each page yields its first ``max_items`` items (positions from 1); a page
     without items yields one row with a null position.  ``items_found`` is
-    the uncapped item count of the page.  Key columns are copied through.
+    the uncapped item count of the page, null if the page could not be parsed.
+    Key columns are copied through.
     """
 
     def extract(batches):
@@ -360,8 +357,11 @@ def make_batch_extractor(key_columns, html_column, max_items):
             source_rows = []
             cols = {name: [] for name, _ in ITEM_COLUMNS}
             for row, html in enumerate(html_values):
-                items = page_items(html)
-                found = len(items)
+                try:
+                    items = page_items(html)
+                    found = len(items)
+                except Exception:  # reported as the page's reject reason
+                    items, found = [], None
                 kept = items[:max_items]
                 if not kept:
                     source_rows.append(row)

@@ -5,9 +5,13 @@ All pages here are made up for the test.
 
 from __future__ import annotations
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from bestshelf.operators import extract as X
+from bestshelf.operators import html_items
 from bestshelf.operators.html_items import item_fields, page_items
 
 
@@ -212,3 +216,20 @@ def test_matches_independent_extractor_on_all_pages(sf001):
             assert [fast_fields(i)[:4] for i in items[:200]] == want
             checked += 1
     assert checked > 100
+
+
+@pytest.mark.parametrize("html", ["<a " * 350_000, "<div><li " * 100_000, "<a '" * 250_001 + ">"])
+def test_a_megabyte_of_unclosed_tags_is_parsed_in_linear_time(html):
+    start = time.monotonic()
+    assert page_items(html) == []
+    assert time.monotonic() - start < 5
+
+
+def test_a_page_that_cannot_be_parsed_is_a_reject(spark, monkeypatch):
+    def fail(html):
+        raise ValueError(html)
+
+    monkeypatch.setattr(html_items, "page_items", fail)
+    pages = spark.createDataFrame([(1, "<ul>")], "page_id long, html string")
+    split = X.split_rejects(X.extract_items(pages)).collect()
+    assert [(r.page_id, r.kind, r.error) for r in split] == [(1, "reject", "parse_error")]
