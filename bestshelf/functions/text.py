@@ -82,6 +82,22 @@ def whole_number(c, max_digits: int = 18) -> Column:
     return F.when(c.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), c.cast("long"))
 
 
+# What an inference over text values can tell apart, from the narrowest kind to the widest.
+VALUE_KINDS = ("bigint", "double", "string")
+
+
+def value_kind(c) -> Column:
+    """The place in ``VALUE_KINDS`` of the narrowest kind that holds the value; null for null.
+
+    Whole numbers have an optional '-' and 1 to 18 digits; other decimal numbers may have a
+    sign, a point and an exponent.
+    """
+    c = col_of(c)
+    return (F.when(c.rlike(r"\A-?[0-9]{1,18}\z"), 0)
+            .when(c.rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), 1)
+            .when(c.isNotNull(), 2))
+
+
 def is_digits(c, max_digits: int) -> Column:
     return F.coalesce(col_of(c).rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), F.lit(False))
 

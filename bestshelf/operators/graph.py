@@ -66,6 +66,16 @@ def item_components(edges: DataFrame, item: str = "item_id", name: str = "name")
                     F.coalesce("component", "item").alias("component")))
 
 
+def name_components(edges: DataFrame, item: str = "item_id", name: str = "name") -> DataFrame:
+    """Every name that an item has, and the ``component`` of its items."""
+    work_dir(edges.sparkSession)
+    links = (edges.select(F.col(item).alias(item), F.col(name).alias(name))
+             .where(F.col(item).isNotNull() & F.col(name).isNotNull())
+             .distinct().checkpoint(eager=True))
+    return links.join(item_components(links, item, name), item).groupBy(name).agg(
+        F.min("component").alias("component"))
+
+
 def cluster_summary(edges: DataFrame, item: str = "item_id", name: str = "name") -> DataFrame:
     """Per item: its cluster id and the cluster's distinct item and name counts."""
     links = (edges.select(F.col(item).alias(item), F.col(name).alias(name))

@@ -136,7 +136,7 @@ def read_lake(spark: SparkSession, root: str, dataset: str | None = None,
 _BARE_PATH = r"/(\d{4})/(\d{2})/(\d{2})/(\d{2})/(\d{2})/([^/]+?)(?:\.snappy)?\.parquet$"
 
 
-def _bare_partitions(path: F.Column) -> dict[str, F.Column]:
+def bare_partitions(path: F.Column) -> dict[str, F.Column]:
     return {name: F.regexp_extract(path, _BARE_PATH, group)
             for group, name in enumerate(LAKE_PARTITIONS, start=1)}
 
@@ -157,7 +157,7 @@ def read_bare_lake(spark: SparkSession, root: str, dataset: str | None = None,
              .parquet(f"{root}/{folder}"))
     # Paths are given with escapes, in which a plus sign stands for itself.
     path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
-    return files.withColumns(_bare_partitions(path))
+    return files.withColumns(bare_partitions(path))
 
 
 def footer_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +177,7 @@ def footer_audit(spark: SparkSession, root: str) -> DataFrame:
                  .load(root).select("path", *LAKE_PARTITIONS))
     else:
         files = (reader.option("recursiveFileLookup", "true").load(root).select("path")
-                 .withColumns(_bare_partitions(F.col("path"))))
+                 .withColumns(bare_partitions(F.col("path"))))
     audited = files.select("path").mapInArrow(parquet_footers.read_footers,
                                               parquet_footers.FOOTER_SCHEMA)
     meta = files.select(

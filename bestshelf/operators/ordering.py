@@ -69,6 +69,27 @@ def previous_within(df: DataFrame, group, order_col: str, out: str) -> DataFrame
             .drop("__slice", "__prev", "__carried"))
 
 
+def next_within(df: DataFrame, group, order, value: str, out: str) -> DataFrame:
+    """The first non-null ``value`` at or after each row of its group, null if none follows.
+
+    ``order`` names the columns to sort by, ascending.
+    """
+    group = list(group)
+    sliced = _slices(df, group, [F.col(c) for c in order])
+    backwards = [F.desc(c) for c in order]
+    local = sliced.withColumn("__next", F.last(value, ignorenulls=True).over(
+        Window.partitionBy("__slice", *group).orderBy(*backwards)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    firsts = sliced.groupBy("__slice", *group).agg(
+        F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("__first"))
+    later = (Window.partitionBy(*group).orderBy(F.desc("__slice"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    carried = firsts.withColumn("__carried", F.last("__first", ignorenulls=True).over(later))
+    return (_join_small(local, carried, group, "__carried")
+            .withColumn(out, F.coalesce("__next", "__carried"))
+            .drop("__slice", "__next", "__carried"))
+
+
 def order_keys(*specs) -> list[Column]:
     """Columns for ``order``: names, or (name, 'desc') pairs."""
     cols = []

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestshelf.functions.text import MISSING_TOKENS, file_name, file_stem, price_amount
+from bestshelf.functions.text import (MISSING_TOKENS, VALUE_KINDS, file_name, file_stem,
+                                      price_amount, value_kind)
 from bestshelf.operators import exports as E
 from bestshelf.operators import lake as L
+from bestshelf.operators import lake_upkeep, typed_lake
+from bestshelf.operators.digests import differing_rows
 from bestshelf.session import new_run_dir, prepare
 from bestshelf.sources.tables import export_rows
 
@@ -110,6 +113,15 @@ def read_parquet_table(spark: SparkSession, data_dir: str, dataset: str | None =
     return L.read_lake(spark, root, dataset=dataset, day=day)
 
 
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the exports, then compact the lake's many small files by dataset and month."""
+    prepare(spark)
+    run = new_run_dir(spark, "compact-lake")
+    L.write_lake(E.landed_rows(export_rows(spark, data_dir)), f"{run}/lake", new=True)
+    lake_upkeep.compact_lake(spark, f"{run}/lake", f"{run}/compact")
+    return lake_upkeep.read_compact_lake(spark, f"{run}/compact")
+
+
 def lake_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lake partition: rows and null counts of the listing columns."""
     prepare(spark)
@@ -151,10 +163,6 @@ def export_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         (delay > LATE_SECONDS).alias("late"))
 
 
-_BIGINT_TEXT = r"\A-?[0-9]{1,18}\z"
-_DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-
-
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file and column: the type a per-file CSV inference would pick."""
     prepare(spark)
@@ -162,15 +170,9 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = records.select("file_path", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
         for c in LISTING_TEXT])).alias("cell")).select("file_path", "cell.*")
-    value = F.col("value")
     stats = cells.groupBy("file_path", "column_name").agg(
-        F.count("value").alias("non_null"),
-        F.bool_and(F.when(value.isNotNull(), value.rlike(_BIGINT_TEXT))).alias("all_int"),
-        F.bool_and(F.when(value.isNotNull(), value.rlike(_DECIMAL_TEXT))).alias("all_dec"))
-    kind = (F.when(F.col("non_null") == 0, F.lit("null"))
-            .when(F.col("all_int"), F.lit("bigint"))
-            .when(F.col("all_dec"), F.lit("double"))
-            .otherwise(F.lit("string")))
+        F.count("value").alias("non_null"), F.max(value_kind("value")).alias("kind"))
+    kind = F.coalesce(F.element_at(F.array(*map(F.lit, VALUE_KINDS)), F.col("kind") + 1), F.lit("null"))
     return stats.select("file_path", "column_name", kind.alias("inferred_type"), "non_null")
 
 
@@ -250,8 +252,8 @@ def verify_landed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = E.landed_rows(export_rows(spark, data_dir))
     L.write_lake(expected, root, copy_root=f"{run}/verification-copy", new=True)
     L.footer_audit(spark, root).write.mode("overwrite").parquet(f"{run}/footer-audit")
-    return L.multiset_difference(L.read_lake(spark, root), expected, E.LAKE_COLUMNS,
-                                 "lake_only", "source_only")
+    return differing_rows(L.read_lake(spark, root), expected, L.LAKE_PARTITIONS, E.LAKE_COLUMNS,
+                          "lake_only", "source_only")
 
 
 def minute_lake_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,46 +492,37 @@ FROM w
 
 def land_csv_dir(spark: SparkSession, source: str, root: str, run_ts: str,
                  copy_root: str | None = None) -> DataFrame:
-    """Land every CSV export file directly in ``source`` under the run's minute.
+    """Land every CSV file directly in ``source`` under the run's minute; list the cells landed.
 
-    Each file's stem is its dataset, and all its columns are landed: those of a
-    listing as such, others as text, null for files without them.  ``run_ts`` ('YYYY-MM-DD HH:MM[:SS]',
-    UTC) gives the minute partition.  Only the dataset-minutes written are
-    replaced; an empty folder changes nothing.  Returns the rows landed.
+    Each file's stem is its dataset, with exactly the file's own columns and inferred types.
+    ``run_ts`` ('YYYY-MM-DD HH:MM[:SS]', UTC) gives the minute partition.  Only the
+    dataset-minutes written are replaced; an empty folder changes nothing.  Returns what the
+    lake then holds, one row per record and column (see ``typed_lake.record_cells``).
     """
-    from bestshelf.functions.text import whole_number
-    from bestshelf.sources.files import read_csv_dir
-
     prepare(spark)
-    files = read_csv_dir(spark, source)
-
-    def text(c):
-        return F.col(c) if c in files.columns else F.lit(None).cast("string")
-
-    minute = F.to_timestamp(F.lit(run_ts))
-    listing = {c.lower() for c in (*E.LAKE_COLUMNS, "file_path", "file_name")}
-    others = [c for c in files.columns if c.lower() not in listing]
-    rows = files.select(
-        "dataset", *E.minute_parts(minute), "line_no",
-        F.expr("try_cast(row_index AS BIGINT)").alias("row_index") if "row_index" in files.columns
-        else F.lit(None).cast("long").alias("row_index"),
-        whole_number(text("rank")).alias("rank"),
-        *[text(c).alias(c) for c in ("name", "original_price", "sale_price")],
-        *map(L.quoted, others))
-    L.write_lake(rows, root, copy_root=copy_root, columns=rows.columns)
-    return rows
+    cells = None
+    for group in typed_lake.land_csv_folder(spark, source, root, run_ts, copy_root):
+        found = typed_lake.record_cells(
+            typed_lake.landed_records(spark, root, run_ts, group), group)
+        cells = found if cells is None else cells.unionByName(found)
+    return cells if cells is not None else spark.createDataFrame(
+        [], "dataset string, record_id long, ordinal int, column_name string, column_type string, "
+            "whole_value long, double_value double, text_value string")
 
 
 def land_and_verify(spark: SparkSession, source: str, root: str, run_ts: str,
-                    audit_path: str | None = None) -> DataFrame:
-    """Land a CSV folder, read the written partitions back, report differing rows.
+                    audit_path: str | None = None, copy_root: str | None = None) -> DataFrame:
+    """Land a CSV folder, read the written datasets back, report those that differ in any column.
 
-    With ``audit_path`` the footer audit of every file under the lake root
-    (rows, columns, row groups, codec, writer) is written there as a side table.
+    ``copy_root`` gets a verification copy, which is compared too.  With ``audit_path`` the
+    footer audit of every file under the lake root (rows, columns, row groups, codec, writer)
+    is written there as a side table.
     """
-    landed_rows = land_csv_dir(spark, source, root, run_ts)
+    prepare(spark)
+    groups = typed_lake.land_csv_folder(spark, source, root, run_ts, copy_root)
     if audit_path is not None:
         L.footer_audit(spark, root).write.mode("overwrite").parquet(audit_path)
-    written = landed_rows.select("dataset", *E.PARTITION_COLUMNS).distinct()
-    lake = L.read_lake(spark, root).join(written, ["dataset", *E.PARTITION_COLUMNS], "left_semi")
-    return L.multiset_difference(lake, landed_rows, E.LAKE_COLUMNS, "lake_only", "source_only")
+    found = typed_lake.landing_differences(spark, groups, root, run_ts)
+    if copy_root is not None:
+        found = found.unionByName(typed_lake.landing_differences(spark, groups, copy_root, run_ts))
+    return found

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from bestshelf.functions.keywords import (active_keywords, label_by_keywords,
                                           matched_keywords_expr, name_keyword_pairs)
+from bestshelf.functions.text import normal_spaces
 from bestshelf.operators import extract as X
+from bestshelf.operators.categories import resolve_requests
+from bestshelf.operators.exports import PARTITION_COLUMNS, landed_rows
+from bestshelf.operators.ordering import next_within
 from bestshelf.session import new_run_dir, prepare, work_dir
 from bestshelf.sources.pages import distinct_pages, page_items
-from bestshelf.sources.tables import food_keywords
+from bestshelf.sources.tables import category_tree, crawl_requests, export_rows, food_keywords
 
 FIELDS = ("rank", "name", "original_price", "sale_price")
 LATE_SECONDS = 3600
@@ -109,7 +113,11 @@ def page_extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: items found, listings, rejects and default / empty prices."""
     prepare(spark)
     items = page_items(spark, data_dir, by_page=True)
-    split = X.split_rejects(items, keep=("url", "captured_at", "items_found"))
+    return summarise_pages(X.split_rejects(items, keep=("url", "captured_at", "items_found")))
+
+
+def summarise_pages(split: DataFrame) -> DataFrame:
+    """The page summary of extracted items, fresh or saved."""
     listing = F.col("kind") == "listing"
 
     def count_if(cond):
@@ -261,3 +269,62 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     ids = listing_item_ids(spark, data_dir).where(F.col("item_id").isNotNull())
     return cluster_summary(ids.select("item_id", "name"))
+
+
+def export_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every landed export line the product that captured pages show under its name.
+
+    Page names have single spaces, so exported names are compared in that form.  Each name is
+    in one product at most, so lines are neither lost nor doubled.
+    """
+    from bestshelf.operators.graph import name_components
+
+    prepare(spark)
+    products = name_components(listing_item_ids(spark, data_dir)).select(
+        F.col("name").alias("shown_name"), F.col("component").alias("product_id"))
+    lines = landed_rows(export_rows(spark, data_dir)).select(
+        "dataset", *PARTITION_COLUMNS, "line_no", "name")
+    return (lines.join(products, normal_spaces("name") == F.col("shown_name"), "left")
+            .drop("shown_name"))
+
+
+def request_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl request: the first usable capture of its URL from then on, and the wait for it.
+
+    A capture is usable when it has a listing.  The URLs of requests still waiting are written
+    as a table of the run's folder, to be crawled again.
+    """
+    prepare(spark)
+    requests = resolve_requests(crawl_requests(spark, data_dir), category_tree(spark, data_dir)).select(
+        "request_id", "url", "requested_at", "error")
+    items = page_items(spark, data_dir, urls=requests.where("url IS NOT NULL").select("url"))
+    captures = (X.listings_of(X.split_rejects(items, keep=("url", "captured_at")))
+                .select("page_id", "url", "captured_at").distinct())
+    served = first_capture_after(requests, captures).checkpoint()
+    (served.where("status = 'waiting'").select("url").distinct()
+     .write.parquet(f"{new_run_dir(spark, 'request-fulfilment')}/crawl-again"))
+    return served
+
+
+def first_capture_after(requests: DataFrame, captures: DataFrame) -> DataFrame:
+    """request_id, url, status, page_id, captured_at and wait_seconds of every request.
+
+    Requests and captures of a URL are put in one order of time, in which each request looks
+    for the next capture; a URL with very many of them is spread over tasks.
+    """
+    known = requests.where("error IS NULL")
+    timeline = known.select(
+        "url", F.col("requested_at").alias("time"), F.lit(None).cast("long").alias("page"), "request_id",
+        F.lit(None).cast("struct<page_id:bigint,captured_at:timestamp>").alias("capture")
+    ).unionByName(captures.select(
+        "url", F.col("captured_at").alias("time"), F.col("page_id").alias("page"),
+        F.lit(None).cast(known.schema["request_id"].dataType).alias("request_id"),
+        F.struct("page_id", "captured_at").alias("capture")))
+    found = (next_within(timeline, ["url"], ["time", "page"], "capture", "served")
+             .where("capture IS NULL").select("request_id", "url", F.col("time").alias("requested_at"), "served"))
+    micros = F.unix_micros("served.captured_at") - F.unix_micros("requested_at")
+    return found.select(
+        "request_id", "url", F.when(F.col("served").isNull(), "waiting").otherwise("served").alias("status"),
+        "served.page_id", "served.captured_at", F.floor(micros / 1_000_000).alias("wait_seconds")
+    ).unionByName(requests.where("error IS NOT NULL").select("request_id", "url", F.lit("unknown_group").alias("status")),
+                  allowMissingColumns=True)

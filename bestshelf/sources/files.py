@@ -1,50 +1,14 @@
-"""Readers for export files on disk: a folder of CSV files, HTML page files.
-
-CSV folders may hold files with different headers.  Spark's CSV reader binds
-columns by position across files, so instead every file is read as rows of
-raw text cells; each file's first row is its header, and cells are bound to
-header names through a map.  Files with different headers therefore line up
-by name, with no per-header pass and no list of paths on the driver.  A
-leading byte order mark is dropped from the first header name, and a blank
-first header (the unnamed index column of an export) becomes ``row_index``.
-"""
+"""Readers for export files on disk: a folder of CSV files, HTML page files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from bestshelf.functions.text import MISSING_TOKENS, file_stem, null_if_missing
-
-# Never produced by a CSV writer: an unquoted empty field reads as null, a
-# quoted empty field as ''.
-_NULL_MARK = "\u0001"
-# The narrowest schema: room for a header whose names hold line breaks, which
-# the count of its first line's commas may miss.
-_LEAST_COLUMNS = 64
-
-
-def _direct_children(spark: SparkSession, folder: str) -> str:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toString().rstrip("/")
-
-
-def _widest_header(spark: SparkSession, folder: str) -> int:
-    """At least the number of names in the widest header, from each file's first line."""
-    lines = (spark.read.option("pathGlobFilter", "*.csv").text(folder)
-             .where(F.col("_metadata.file_block_start") == 0)
-             .select(F.col("_metadata.file_path").alias("path"),
-                     (F.length("value") - F.length(F.replace("value", F.lit(","))) + 1).alias("n"),
-                     F.monotonically_increasing_id().alias("id")))
-    firsts = lines.groupBy("path").agg(F.min(F.struct("id", "n")).alias("first"))
-    return max(firsts.agg(F.max("first.n")).first()[0] or 0, _LEAST_COLUMNS)
 
+from bestshelf.functions.text import MISSING_TOKENS, file_name, file_stem, null_if_missing
+from bestshelf.sources.csv_files import csv_layouts, read_texts
 
-def _seen_before(h, i):
-    return F.size(F.filter(F.slice(F.col("header"), 1, i), lambda x: x == h))
+_FILE_COLUMNS = ("file_path", "file_name", "dataset", "line_no")
 
 
 def read_csv_dir(spark: SparkSession, folder: str, tokens=MISSING_TOKENS) -> DataFrame:
@@ -53,52 +17,27 @@ def read_csv_dir(spark: SparkSession, folder: str, tokens=MISSING_TOKENS) -> Dat
     Columns: file_path, file_name, dataset (the file stem), line_no (1-based
     data line), then one string column per distinct header name across the
     files; a name a file lacks is null there.  Values equal to a missing
-    token become null.
+    token become null.  Names that differ only in case are one column.  A blank
+    first header (the unnamed index column of an export) is ``row_index``; a
+    column named like one of the file's own four gets '.1' added.
     """
-    width = _widest_header(spark, folder)
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    raw = (spark.read.schema(schema).option("header", "false").option("multiLine", "true")
-           .option("quote", '"').option("escape", '"').option("nullValue", _NULL_MARK)
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("pathGlobFilter", "*.csv").option("encoding", "UTF-8")
-           .option("maxColumns", str(max(width, 20_480))).csv(folder)
-           .withColumn("file_path", F.col("_metadata.file_path"))
-           .withColumn("file_name", F.col("_metadata.file_name"))
-           # Files are read whole by one task (multi-line mode), so this id
-           # increases with the line order inside each file.
-           .withColumn("row_id", F.monotonically_increasing_id()))
-    parent = F.url_decode(F.regexp_replace(F.regexp_replace("file_path", "/[^/]*$", ""),
-                                           r"\+", "%2B"))
-    raw = raw.where(parent == F.lit(_direct_children(spark, folder)))
-    cells = F.array(*[F.col(f"c{i}") for i in range(width)])
-    first = raw.groupBy("file_path").agg(F.min("row_id").alias("row_id"))
-    headers = (raw.join(first, ["file_path", "row_id"])
-               .select("file_path", F.transform(cells, lambda c, i: F.when(
-                   i == 0, F.regexp_replace(F.coalesce(c, F.lit("")), r"^\uFEFF", ""))
-                   .otherwise(c)).alias("header")))
-    headers = headers.select("file_path", F.transform("header", lambda c, i: F.when(
-        (i == 0) & (c == ""), F.lit("row_index")).otherwise(c)).alias("header"))
-    # Repeated names get '.1', '.2', ... (as per-file CSV readers do); cells
-    # beyond the header have no name and are dropped.
-    headers = headers.select("file_path", F.transform("header", lambda h, i: F.when(
-        h.isNull(), F.lit(None).cast("string")).otherwise(F.when(
-            _seen_before(h, i) == 0, h).otherwise(
-            F.concat(h, F.lit("."), _seen_before(h, i).cast("string"))))).alias("header"))
-    names = [r["n"] for r in headers.select(F.explode("header").alias("n"))
-             .where(F.col("n").isNotNull()).distinct().collect()]
-    data = raw.join(first.withColumnRenamed("row_id", "header_row"), "file_path").where(
-        F.col("row_id") != F.col("header_row")).join(headers, "file_path")
-    keyed = F.map_from_arrays(
-        F.transform("header", lambda h, i: F.coalesce(h, F.concat(F.lit("#"), i.cast("string")))),
-        cells)
-    # A file is read whole by one task, so its row ids are consecutive and
-    # the data line number is the distance from the header row.
-    stem = file_stem(F.url_decode(F.regexp_replace("file_name", r"\+", "%2B")))
-    out = data.select(
-        "file_path", "file_name", stem.alias("dataset"),
-        (F.col("row_id") - F.col("header_row")).cast("long").alias("line_no"),
-        *[null_if_missing(keyed[n], tokens).alias(n) for n in sorted(names)])
-    return out
+    spelling = {}
+    found = spark.createDataFrame([], ", ".join(
+        f"{c} {'long' if c == 'line_no' else 'string'}" for c in _FILE_COLUMNS))
+    for names, paths in sorted(csv_layouts(spark, folder).items()):
+        renamed = ["row_index" if name == "Unnamed: 0" else name for name in names]
+        renamed = [name + ".1" if name.lower() in _FILE_COLUMNS else name for name in renamed]
+        # A file is read whole by one task, so its row ids follow its lines.
+        cells = read_texts(spark, len(names), paths).withColumn("id", F.monotonically_increasing_id())
+        first = cells.groupBy("file_path").agg(F.min("id").alias("first"))
+        rows = cells.join(first, "file_path").select(
+            "file_path", file_name("file_path").alias("file_name"),
+            file_stem(file_name("file_path")).alias("dataset"),
+            (F.col("id") - F.col("first") + 1).alias("line_no"),
+            *[null_if_missing(f"c{i}", tokens).alias(spelling.setdefault(name.lower(), name))
+              for i, name in enumerate(renamed)])
+        found = found.unionByName(rows, allowMissingColumns=True)
+    return found
 
 
 def read_html_files(spark: SparkSession, folder: str, pattern: str = "*.html") -> DataFrame:

@@ -33,6 +33,10 @@ from bestshelf.operators.sinks import write_snappy_parquet
 from bestshelf.session import work_dir
 
 
+_STATE_SCHEMA = ("dataset string, export_minute timestamp, file_modified_at timestamp, "
+                 "file_path string, batch_id long, slot int")
+
+
 class WinnerMerge:
     """Keeps ``table`` equal to the lines of each group's winning file."""
 
@@ -51,7 +55,7 @@ class WinnerMerge:
     def _state(self):
         if not L.path_exists(self.spark, self.state):
             return None
-        versions = self.spark.read.parquet(self.state)
+        versions = self.spark.read.schema(_STATE_SCHEMA).parquet(self.state)
         latest = versions.agg(F.max("batch_id")).first()[0]
         return versions.where(F.col("batch_id") == latest).drop("batch_id", "slot")
 
@@ -87,7 +91,7 @@ class WinnerMerge:
         rows = rows.dropDuplicates(self.row_key).checkpoint(eager=True)
         write_snappy_parquet(L.spread_for_write(rows, "line_no", self.partition_by), self.table,
                              partition_by=self.partition_by)
-        version = winners.withColumns({"batch_id": F.lit(batch_id), "slot": F.lit(batch_id % 2)})
+        version = winners.withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)})
         write_snappy_parquet(version, self.state, partition_by=("slot",))
 
     def group_keys(self):

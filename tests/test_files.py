@@ -100,7 +100,7 @@ def test_label_json_file(spark):
     got = B.label_json_file(spark, src, out, keywords)
     assert [r.label for r in got.orderBy("rank").collect()] == [1, 0, 1]
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read()
-                   for f in os.listdir(out) if f.endswith(".json"))
+                   for f in os.listdir(out) if f.startswith("part-"))
     assert "찹쌀" in text and '"name":null' in text
 
 
@@ -112,12 +112,9 @@ def test_label_json_file_keeps_other_fields(spark, tmp_path):
     write(src, "a.json", json.dumps(records))
     keywords = spark.createDataFrame([("쌀", True)], "keyword string, active boolean")
     B.label_json_file(spark, str(src), f"{tmp_path}/out", keywords)
-    got = [json.loads(line) for f in sorted((tmp_path / "out").glob("*.json"))
+    got = [json.loads(line) for f in sorted((tmp_path / "out").glob("part-*"))
            for line in f.read_text(encoding="utf-8").splitlines()]
-    absent = {"rank": None, "original_price": None, "sale_price": None}
-    assert got == [{**absent, **records[0], "label": 1},
-                   {**absent, "name": None, "seller": None, "tags": None, "unit.price": None,
-                    "label": 0}]
+    assert got == [{**records[0], "label": 1}, {"seller": None, "label": 0}]
 
 
 def test_lake_of_bare_folders(spark, tmp_path):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bestshelf.functions.keywords import label_by_keywords
-from bestshelf.operators import lake
+from bestshelf.operators import lake, typed_lake
 from bestshelf.plans import exports
 from bestshelf.sources.files import read_csv_dir
 
@@ -16,9 +16,10 @@ def test_every_column_of_wide_and_unrelated_files_is_landed(spark, tmp_path):
     (source / "other.csv").write_text("city,na.me\nSeoul,x\n")
     assert read_csv_dir(spark, str(source)).where("dataset = 'wide'").first()["h69"] == "69"
     exports.land_csv_dir(spark, str(source), f"{tmp_path}/lake", "2024-03-01 10:15")
-    landed = {r["dataset"]: r for r in spark.read.parquet(f"{tmp_path}/lake").collect()}
-    assert landed["wide"]["h69"] == "69"
-    assert (landed["other"]["city"], landed["other"]["na.me"]) == ("Seoul", "x")
+    landed = {name: typed_lake.read_dataset(spark, f"{tmp_path}/lake", "2024-03-01 10:15", name).collect()
+              for name in ("wide", "other")}
+    assert [r.asDict() for r in landed["wide"]] == [{f"h{i}": i for i in range(70)}]
+    assert [r.asDict() for r in landed["other"]] == [{"city": "Seoul", "na.me": "x"}]
 
 
 def test_a_second_landing_keeps_the_partitions_of_the_first(spark, tmp_path):
