@@ -212,10 +212,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """One row of each group of similar texts, the one with the smallest id, and all others."""
-    dropped = (similar_groups(docs, id_col, text_col).where("doc_id != component_id")
-               .select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One row of each group of similar texts, the one with the smallest id, and all others.
+
+    Rows are told apart by id and text, so ids may be missing or repeated; a row without an
+    id stays only if no similar text has one.  Rows equal in both share their decision.
+    """
+    digest = F.xxhash64(text_col)
+    named = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("__id"), digest.alias("__text"))
+    groups = (similar_groups(docs.select(digest.alias("doc_id"), F.col(text_col).alias("text")))
+              .where("n_shingles > 0").select(F.col("doc_id").alias("__text"), "component_id").distinct())
+    place = F.struct(F.col("__id").isNull().alias("unnamed"), "__id", "__text")
+    members = named.join(groups, "__text").select("__id", "__text", "component_id").checkpoint(eager=True)
+    winners = members.groupBy("component_id").agg(F.min(place).alias("first"))
+    dropped = (members.join(winners, "component_id").where(place != F.col("first"))
+               .select("__id", "__text").distinct())
+    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("__id")) & (digest == F.col("__text")),
+                     "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,15 +112,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  .alias("spans")).drop("row"))
 
 
-def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The same rows with every reported span of the text replaced by ``MASK``.
 
-    Ids must be unique among the rows that hold secrets; rows without an id keep
-    their text.
+    Spans belong to a text, not to an id, so ids may be missing or repeated.
     """
-    spans = (find_secrets(docs, id_col, text_col).where(F.size("spans") > 0)
+    text = F.col(text_col)
+    digest = F.sha2(text, 256)
+    texts = docs.select(digest.alias("digest"), text.alias("text"))
+    spans = (find_secrets(texts, "digest", "text").where(F.size("spans") > 0)
              .select(F.col("doc_id").alias("__id"), F.explode("spans").alias("s"))
-             .select("__id", "s.start", "s.end", "s.kind_no"))
+             .select("__id", "s.start", "s.end", "s.kind_no").distinct())
     before = (Window.partitionBy("__id").orderBy("start", "kind_no")
               .rowsBetween(Window.unboundedPreceding, -1))
     kept = (spans.withColumn("from", F.coalesce(F.max("end").over(before), F.lit(0)))
@@ -128,12 +130,11 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("from"), F.struct(
                     F.col("from").cast("int").alias("from"), F.col("start").cast("int").alias("to")))))
                 .alias("__kept"), F.max("end").cast("int").alias("__tail")))
-    text = F.col(text_col)
     pieces = F.concat(
         F.transform("__kept", lambda k: F.substring(text, k["from"] + 1, k["to"] - k["from"])),
         F.array(F.substring(text, F.col("__tail") + 1, F.length(text))))
     masked = F.when(F.col("__tail").isNull(), text).otherwise(F.array_join(pieces, MASK))
-    return (docs.join(kept, docs[id_col] == kept["__id"], "left")
+    return (docs.join(kept, digest == F.col("__id"), "left")
             .select(*[masked.alias(c) if c == text_col else docs[c] for c in docs.columns]))
 
 

@@ -27,8 +27,9 @@ MIN_COSINE = 0.9
 TREES, LEAF_VECTORS = 8, 1000
 #: Vectors that the splits are fitted on, at most about as many.
 FIT_VECTORS = 20_000
-#: Half the width of the strip around a split whose vectors go to both sides.
-SPILL = 0.015
+#: Half the width of the strip around a split whose vectors go to both sides, for vectors of
+#: one component.  Random directions see wider vectors smaller, by the root of their length.
+SPILL = 0.12
 BLOCK = 2048
 
 
@@ -43,7 +44,8 @@ class Forest:
 
     def _sides(self, node: int, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         height = vectors @ self.directions[node] - self.thresholds[node]
-        return height <= SPILL, height >= -SPILL
+        spill = SPILL / np.sqrt(vectors.shape[1])
+        return height <= spill, height >= -spill
 
     def grow(self, vectors: np.ndarray, leaf: float, random: np.random.Generator) -> int:
         """Add a node for these vectors with all below it."""
@@ -89,10 +91,10 @@ def fit(vectors: DataFrame, total: int) -> Forest:
     """Trees for ``total`` vectors, split on a sample chosen by a hash of their ids."""
     share = min(1.0, FIT_VECTORS / max(total, 1))
     chosen = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = [row[0] for row in chosen.select("vector").collect()]
+    sample = chosen.select("vector").toArrow().column("vector").combine_chunks()
     forest, random = Forest(), np.random.default_rng(0)
-    if sample:
-        sample = _unit(np.array(sample))
+    if len(sample):
+        sample = _unit(sample.flatten().to_numpy().reshape(len(sample), -1))
         for _ in range(TREES):
             forest.roots.append(forest.grow(sample, max(8.0, LEAF_VECTORS * share), random))
     return forest
@@ -170,9 +172,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id",
                  vector_col: str = "embedding") -> DataFrame:
     """vec_id, n_links, component_id and kept for every row.
 
-    Vectors link when their cosine is ``MIN_COSINE`` or more.  Null and zero vectors,
-    those with null or non-finite components and those of another length than most
-    link with nothing.  Equal vectors are compared once and all link with each other.
+    Vectors of the same length link when their cosine is ``MIN_COSINE`` or more.  Null and
+    zero vectors and those with null or non-finite components link with nothing.  Each
+    length has a forest of its own.  Equal vectors are compared once and all link with each other.
     Ids must be whole numbers and unique; a row without an id links with nothing.
     """
     work_dir(vectors.sparkSession)
@@ -182,14 +184,15 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id",
               & F.exists(vector, lambda x: x != 0))
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"),
                           F.when(usable, vector).alias("vector"))
-    sizes = (rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("size")).count()
-             .orderBy(F.desc("count"), "size").first())
-    dimension = sizes["size"] if sizes else 0
-    rows = rows.withColumn("vector", F.when(F.size("vector") == dimension, F.col("vector")))
     distinct = (rows.where("vector IS NOT NULL").groupBy("vector")
                 .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
                 .checkpoint(eager=True))
-    found = _compare(fit(distinct, distinct.count()), distinct).checkpoint(eager=True)
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().where("count > 1").collect()
+    found = vectors.sparkSession.createDataFrame([], "vec_id long, other long, n long")
+    for length, total in lengths:
+        alike = distinct.where(F.size("vector") == length)
+        found = found.unionByName(_compare(fit(alike, total), alike))
+    found = found.checkpoint(eager=True)
     components = connected_components(found, "vec_id", "other")
     results = (distinct.join(found.groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id", "left")
                .join(components, F.col("vec_id") == F.col("node"), "left")

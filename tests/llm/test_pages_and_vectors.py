@@ -52,3 +52,24 @@ def test_vectors(spark):
     assert all(rows[i].n_links == 0 and rows[i].component_id == i and rows[i].kept
                for i in range(len(good), len(good) + len(odd)))
     assert vector_forest.near_vectors(table.where("false")).count() == 0
+
+
+def test_vectors_of_several_lengths_and_usual_widths(spark):
+    rng = np.random.default_rng(2)
+    groups = []
+    for width, n in ((768, 1500), (24, 400)):
+        base = rng.standard_normal((n, width))
+        near = base[:200] + 0.2 * rng.standard_normal((200, width))
+        groups.append(np.concatenate((base, near)).tolist())
+    rows = [(i, v) for i, v in enumerate([*groups[0], *groups[1], [1.0, 2.0], [2.0, 4.0]])]
+    got = {r.vec_id: r for r in vector_forest.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    start = 0
+    for vectors in groups:
+        unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+        links = unit @ unit.T >= vector_forest.MIN_COSINE
+        np.fill_diagonal(links, False)
+        found = np.array([got[start + i].n_links for i in range(len(vectors))])
+        assert (found <= links.sum(axis=1)).all() and found.sum() >= 0.9 * links.sum() > 300
+        start += len(vectors)
+    assert got[start].n_links == 1 and got[start + 1].component_id == start
