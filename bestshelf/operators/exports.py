@@ -107,7 +107,7 @@ def lake_rows(lines: DataFrame, minute_col: str = "export_minute") -> DataFrame:
 def landed_lines(rows: DataFrame) -> DataFrame:
     """The distinct lines of the winning files, with dataset and export_minute."""
     winners = winning_files(rows).select("file_path")
-    lines = distinct_lines(rows).join(winners, "file_path", "left_semi")
+    lines = distinct_lines(rows.join(winners, "file_path", "left_semi"))
     return with_file_columns(lines)
 
 
@@ -117,7 +117,7 @@ def run_minute_lines(rows: DataFrame) -> DataFrame:
     Adds ``run_minute``: the file's modification time truncated to the minute.
     """
     winners = winning_files(rows, "run_minute").select("file_path", "run_minute")
-    lines = distinct_lines(rows).join(winners, "file_path")
+    lines = distinct_lines(rows.join(winners, "file_path"))
     return with_file_columns(lines)
 
 
