@@ -22,8 +22,8 @@ from bestshelf.sources.tables import read_table
 
 UNDETERMINED = "und"
 VOCABULARY_FILE = "piece_bpe_32k.model"
-#: Longest piece, and the stretches in which longer runs of letters are scored.
-MAX_PIECE, MAX_RUN = 8, 32
+#: Letters of the longest piece, and the stretches in which longer runs of letters are scored.
+MAX_PIECE, MAX_RUN = 16, 32
 #: Documents of each language that a model is fitted on, about as many.
 FIT_DOCUMENTS = 2000
 FIT_ROUNDS = 4
