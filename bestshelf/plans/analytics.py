@@ -113,6 +113,33 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("dataset", "export_minute").alias("snapshots"))
 
 
+CHECKED_DAYS = 30
+
+
+def check_discounts(spark: SparkSession, data_dir: str, days: int = CHECKED_DAYS) -> DataFrame:
+    """Advertised discounts beside what the product really cost in the ``days`` before.
+
+    One row per name and day with an advertised discount: the smallest sale amount, the
+    largest discount claimed, the lowest sale price of the days before, and the discount
+    against that price, negative when the product was cheaper then.
+    """
+    prepare(spark)
+    work_dir(spark)
+    rows = landed_snapshot_rows(spark, data_dir).where("name IS NOT NULL").select(
+        "name", F.to_date("export_minute").alias("day"), price_amount("original_price").alias("original"),
+        price_amount("sale_price").alias("sale"))
+    advertised = F.col("sale") < F.col("original")
+    claimed = 100 * (F.col("original") - F.col("sale")) / F.col("original")
+    daily = rows.groupBy("name", "day").agg(
+        F.min("sale").alias("min_sale"), F.min(F.when(advertised, F.col("sale"))).alias("sale_amount"),
+        F.max(F.when(advertised, claimed)).alias("claimed_pct")).where("min_sale IS NOT NULL").checkpoint()
+    # A name has one row a day at most, so the days before are a bounded frame of its window.
+    before = Window.partitionBy("name").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    found = daily.withColumn("prior_sale", F.min("min_sale").over(before)).where("sale_amount IS NOT NULL")
+    real = 100 * (F.col("prior_sale") - F.col("sale_amount")) / F.nullif("prior_sale", F.lit(0))
+    return found.select("name", "day", "sale_amount", "claimed_pct", "prior_sale", real.alias("real_pct"))
+
+
 def discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and day: rows, priced rows, discounted rows and mean discount."""
     prepare(spark)
@@ -398,6 +425,20 @@ SELECT s.name, s.day, min(amount) AS min_sale, max(amount) AS max_sale,
 FROM s JOIN closing c ON s.name = c.name AND s.day = c.day GROUP BY s.name, s.day
 """
 
+CHECK_DISCOUNTS_SQL = f"""
+WITH r AS (SELECT name, CAST(export_minute AS DATE) AS day, {_amount_sql('original_price')} AS original,
+                  {_amount_sql('sale_price')} AS sale
+           FROM ({LANDED_SNAPSHOT_ROWS_SQL}) WHERE name IS NOT NULL),
+h AS (SELECT name, day, min(sale) AS min_sale FROM r WHERE sale IS NOT NULL GROUP BY ALL),
+d AS (SELECT name, day, min(sale) AS sale_amount, max(100 * (original - sale) / original) AS claimed_pct
+      FROM r WHERE sale < original GROUP BY ALL),
+p AS (SELECT d.*, (SELECT min(min_sale) FROM h WHERE h.name = d.name AND h.day < d.day
+                   AND h.day >= d.day - 30) AS prior_sale FROM d)
+SELECT name, day, sale_amount, claimed_pct, prior_sale,
+       100 * (prior_sale - sale_amount) / nullif(prior_sale, 0) AS real_pct
+FROM p
+"""
+
 DISCOUNT_DEPTH_SQL = f"""
 WITH r AS ({LANDED_SNAPSHOT_ROWS_SQL}),
 a AS (SELECT dataset, CAST(export_minute AS DATE) AS day, {_amount_sql('original_price')} AS o,

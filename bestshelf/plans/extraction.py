@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 from bestshelf.functions.keywords import (active_keywords, label_by_keywords,
                                           matched_keywords_expr, name_keyword_pairs)
-from bestshelf.functions.text import normal_spaces
+from bestshelf.functions.text import DEFAULT_BASE_URL, listing_url, normal_spaces
 from bestshelf.operators import extract as X
-from bestshelf.operators.categories import resolve_requests
+from bestshelf.operators.categories import (
+    broadcast_if_small,
+    category_dimension,
+    configured_urls,
+    resolve_requests,
+)
 from bestshelf.operators.exports import PARTITION_COLUMNS, landed_rows
 from bestshelf.operators.ordering import next_within
 from bestshelf.session import new_run_dir, prepare, work_dir
@@ -271,6 +276,36 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_summary(ids.select("item_id", "name"))
 
 
+def overall_list_by_group(spark: SparkSession, data_dir: str, base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Per day and category group: how much of the overall list its own lists' items fill.
+
+    An item belongs to every group on whose pages it was ever seen, and counts once in each;
+    listings of no group have a null ``group_name``.
+    """
+    prepare(spark)
+    groups = category_tree(spark, data_dir)
+    urls = (configured_urls(category_dimension(groups), base).where("group_name IS NOT NULL")
+            .select("group_name", "url")
+            .unionByName(groups.select("group_name", listing_url("group_code", F.lit(None).cast("long"), base)
+                                       .alias("url"))).distinct().persist())
+    wanted = urls.select("url").unionByName(spark.createDataFrame([(base,)], "url string"))
+    items = X.explode_items(page_items(spark, data_dir, urls=wanted)).where("rank IS NOT NULL AND name IS NOT NULL")
+    items = items.select("url", F.to_date("captured_at").alias("day"), "position",
+                         X.item_id_from_href(F.col("href")).alias("item_id")).checkpoint()
+    members = (items.where("item_id IS NOT NULL").select("url", "item_id").distinct()
+               .join(broadcast_if_small(urls), "url").select("item_id", "group_name").distinct())
+    urls.unpersist()
+    # Equal items of a day are counted before they meet their groups.
+    overall = items.where(F.col("url") == base).groupBy("day", "item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("position").alias("best_position"))
+    days = overall.groupBy("day").agg(F.sum("n").alias("all_listings"))
+    counts = overall.join(members, "item_id", "left").groupBy("day", "group_name").agg(
+        F.sum("n").alias("listings"), F.count("item_id").alias("items"),
+        F.min("best_position").alias("best_position"))
+    return counts.join(days, "day").select("day", "group_name", "listings", "items", "best_position",
+                                           (F.col("listings") / F.col("all_listings")).alias("share"))
+
+
 def export_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed export line the product that captured pages show under its name.
 

@@ -23,6 +23,7 @@ CASES = [
     (A.food_share_by_day, A.FOOD_SHARE_BY_DAY_SQL),
     (A.name_normal_form_groups, A.NAME_NORMAL_FORM_GROUPS_SQL),
     (A.price_drop_alerts, A.PRICE_DROP_ALERTS_SQL),
+    (A.check_discounts, A.CHECK_DISCOUNTS_SQL),
     (A.listing_churn_by_day, A.LISTING_CHURN_BY_DAY_SQL),
     (B.label_conflicts, B.LABEL_CONFLICTS_SQL),
     (B.keyword_rule_vs_labels, B.KEYWORD_RULE_VS_LABELS_SQL),
