@@ -29,8 +29,8 @@ FIT_DOCUMENTS = 2000
 FIT_ROUNDS = 4
 #: Probability of a letter that no piece of a language holds.
 UNSEEN = 1e-7
-#: Runs scored in step.
-TOGETHER = 10_000
+#: Runs scored in step; the numbers of all their pieces are held at once.
+TOGETHER = 4000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,7 +75,7 @@ class PieceModel:
                 hashes = _extend(hashes, letters[:, start + length - 1])
                 at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
                 known = (self.hashes[at] == hashes) & (letters[:, start + length - 1] > 0)
-                found[start, length] = np.where(known, at, len(self.hashes))
+                found[start, length] = np.where(known, at, len(self.hashes)).astype(np.int32)
         for end in range(1, width + 1):
             for length in range(min(MAX_PIECE, end), 0, -1):
                 yield end - length, length, found[end - length, length]
