@@ -174,44 +174,68 @@ def predict(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
             text_col: str = "text") -> DataFrame:
     """doc_id, lang_pred and score, the chosen language's share of the probability.
 
-    A text that is null or has no letters is ``und`` with score 0.
+    A text that is null or has no letters is ``und`` with score 0.  Of equally likely
+    languages the first by name is chosen.
     """
     if not model.languages:
         return docs.select(F.col(id_col).alias("doc_id"), F.lit(UNDETERMINED).alias("lang_pred"),
                            F.lit(0.0).alias("score"))
     kind = docs.schema[id_col].dataType.simpleString()
-    names = np.array([*model.languages, UNDETERMINED], object)
 
     def score(batches):
-        for batch in batches:
-            for a in range(0, batch.num_rows, 4000):
-                part = batch.slice(a, 4000)
-                text = pc.fill_null(part.column(1), "")
-                text = text if pa.types.is_string(text.type) else text.cast(pa.string())
-                words = pc.utf8_split_whitespace(text)
-                coded = words.flatten().dictionary_encode()
-                who, runs = _runs(coded.dictionary)
-                known = np.zeros((len(coded.dictionary) + 1, len(model.languages) + 1))
-                if runs:
-                    np.add.at(known[:, :-1], who, model.log_probability(runs))
-                    np.add.at(known[:, -1], who, 1)
-                sums = np.zeros((part.num_rows, known.shape[1]))
-                owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(words))
-                for i in range(known.shape[1]):
-                    sums[:, i] = np.bincount(owner, known[coded.indices, i], part.num_rows)
-                logs, has_letters = sums[:, :-1], sums[:, -1] > 0
-                best = logs.argmax(axis=1)
-                share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0),
-                     pa.array(names[np.where(has_letters, best, -1)], pa.string()),
-                     pa.array(np.where(has_letters, share, 0.0))],
-                    ["doc_id", "lang_pred", "score"])
+        for part in _parts(batches):
+            found, share = _languages(part.column(1), model)
+            yield pa.RecordBatch.from_arrays([part.column(0), found, share],
+                                             ["doc_id", "lang_pred", "score"])
 
     return docs.select(id_col, text_col).mapInArrow(
         score, f"doc_id {kind}, lang_pred string, score double")
 
 
+def write_languages(docs: DataFrame, model: PieceModel, text_col: str = "text",
+                    lang_col: str = "lang") -> DataFrame:
+    """The same rows with the language of each text, as ``predict`` finds it, in ``lang_col``."""
+    text, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
+
+    def write(batches):
+        for part in _parts(batches):
+            columns = part.columns
+            columns[lang], _ = _languages(columns[text], model)
+            yield pa.RecordBatch.from_arrays(columns, part.schema.names)
+
+    return docs.mapInArrow(write, docs.schema)
+
+
+def _parts(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, 4000):
+            yield batch.slice(start, 4000)
+
+
+def _languages(text: pa.Array, model: PieceModel) -> tuple[pa.Array, pa.Array]:
+    """The likeliest language of every text and its share of the probability."""
+    n = len(text)
+    names = np.array([*model.languages, UNDETERMINED], object)
+    text = pc.fill_null(text, "")
+    text = text if pa.types.is_string(text.type) else text.cast(pa.string())
+    words = pc.utf8_split_whitespace(text)
+    coded = words.flatten().dictionary_encode()
+    who, runs = _runs(coded.dictionary)
+    known = np.zeros((len(coded.dictionary) + 1, len(model.languages) + 1))
+    if runs:
+        np.add.at(known[:, :-1], who, model.log_probability(runs))
+        np.add.at(known[:, -1], who, 1)
+    sums = np.zeros((n, known.shape[1]))
+    owner = np.repeat(np.arange(n), pc.list_value_length(words))
+    for i in range(known.shape[1]):
+        sums[:, i] = np.bincount(owner, known[coded.indices, i], n)
+    logs, has_letters = sums[:, :-1], sums[:, -1] > 0
+    best = logs.argmax(axis=1)
+    share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+    return (pa.array(names[np.where(has_letters, best, -1)], pa.string()),
+            pa.array(np.where(has_letters, share, 0.0)))
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A quarter of the documents, by id, that models are never fitted on."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
