@@ -24,10 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language_id.fit(docs, language_id.vocabulary())
     if not model.languages:
         return docs
-    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return (language_id.predict(whole, model, id_col="row")
-            .select(*[F.col("lang_pred" if c == "lang" else f"doc_id.{c}").alias(c)
-                      for c in docs.columns]))
+    return language_id.write_languages(docs, model)
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
