@@ -7,11 +7,14 @@ every pair in the first leaf that it shares, so links are counted once and pairs
 never written out.  A leaf that random splits cannot part, such as a large group of
 near copies, is compared in pairs of blocks.
 
-Trees are fitted on a bounded sample; every vector is routed through all of them.
+Trees are fitted on a bounded sample; every vector is routed through all of them.  In a large
+table the leaves of so small a sample hold many vectors.  Executors split those again, each by
+a tree fitted on vectors of that leaf, until leaves are small whatever the table's size.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,16 +34,26 @@ FIT_VECTORS = 20_000
 #: one component.  Random directions see wider vectors smaller, by the root of their length.
 SPILL = 0.12
 BLOCK = 2048
+#: A leaf of more vectors than this is split again, on about this many of its own.
+LARGE_LEAF = 5000
+#: Vectors of a large leaf that one task sends on.
+PART = 10_000
+#: A node that random splits cannot part on so many vectors or more is a group of near copies.
+SURE_VECTORS = 100
 
 
 @dataclass
 class Forest:
-    """Nodes of all trees: a direction and a threshold, children, and -1 at leaves."""
+    """Nodes of all trees: a direction, a threshold and children, which leaves lack.
+
+    ``groups`` are leaves that cannot be split.
+    """
 
     directions: list = field(default_factory=list)
     thresholds: list = field(default_factory=list)
     children: list = field(default_factory=list)
     roots: list = field(default_factory=list)
+    groups: set = field(default_factory=set)
 
     def _sides(self, node: int, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         height = vectors @ self.directions[node] - self.thresholds[node]
@@ -62,22 +75,26 @@ class Forest:
                 self.children[node] = (self.grow(vectors[left], leaf, random),
                                        self.grow(vectors[right], leaf, random))
                 break
+        else:
+            if len(vectors) > max(leaf, SURE_VECTORS):
+                self.groups.add(node)
         return node
 
     def leaves(self, vectors: np.ndarray) -> list[list[int]]:
-        """The leaves of every vector in all trees, in ascending order."""
+        """The leaves of every vector in all trees; those that cannot be split are negative."""
         found = [[] for _ in vectors]
         waiting = [(root, np.arange(len(vectors))) for root in self.roots]
         while waiting:
             node, rows = waiting.pop()
             if self.children[node] is None:
+                leaf = ~node if node in self.groups else node
                 for row in rows.tolist():
-                    found[row].append(node)
+                    found[row].append(leaf)
             elif len(rows):
                 for child, side in zip(self.children[node], self._sides(node, vectors[rows]),
                                        strict=True):
                     waiting.append((child, rows[side]))
-        return [sorted(own) for own in found]
+        return found
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -87,6 +104,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _unpacked(table: pa.Table, kind: str) -> np.ndarray:
+    """The unit vectors of a table that holds them as bytes."""
+    return _unit(np.frombuffer(b"".join(table.column("vector").to_pylist()), kind)
+                 .reshape(table.num_rows, -1))
+
+
 def fit(vectors: DataFrame, total: int) -> Forest:
     """Trees for ``total`` vectors, split on a sample chosen by a hash of their ids."""
     share = min(1.0, FIT_VECTORS / max(total, 1))
@@ -100,6 +123,45 @@ def fit(vectors: DataFrame, total: int) -> Forest:
     return forest
 
 
+def _split_again(routed: DataFrame, kind: str) -> DataFrame | None:
+    """The same vectors with all large leaves split once more; None if there are none."""
+    leaf_vectors = LEAF_VECTORS
+    placed = routed.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
+    large = (placed.where("leaf >= 0").groupBy("leaf").agg(F.count(F.lit(1)).alias("total"))
+             .where(F.col("total") > LARGE_LEAF)
+             .withColumn("parts", F.ceil(F.col("total") / PART).cast("int")).checkpoint(eager=True))
+    if large.isEmpty():
+        return None
+
+    def grow(key, table):
+        leaf, total = (k.as_py() for k in key)
+        tree, least = Forest(), max(8.0, leaf_vectors * table.num_rows / total)
+        tree.roots.append(tree.grow(_unpacked(table, kind), least, np.random.default_rng(leaf)))
+        return pa.table({"leaf": [leaf], "tree": [pickle.dumps(tree)]})
+
+    def route(key, table, trees):
+        within = pickle.loads(trees.column("tree")[0].as_py()).leaves(_unpacked(table, kind))
+        names = {node: hash((key[0].as_py(), node)) & (1 << 62) - 1 for own in within for node in own}
+        return pa.table({
+            "vec_id": np.repeat(table.column("vec_id").to_numpy(), [len(own) for own in within]),
+            "leaf": pa.array([~names[node] if node < 0 else names[node] for own in within for node in own],
+                             pa.int64())})
+
+    rows = placed.join(large, "leaf")
+    chosen = F.pmod(F.xxhash64("leaf", "vec_id"), F.lit(1_000_000)) < F.lit(1e6 * LARGE_LEAF) / F.col("total")
+    trees = (rows.where(chosen).select("leaf", "total", "vector").groupBy("leaf", "total")
+             .applyInArrow(grow, "leaf long, tree binary").checkpoint(eager=True))
+    trees = trees.join(large, "leaf").select(
+        "leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "tree")
+    finer = (rows.select("leaf", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"),
+                         "vec_id", "vector")
+             .groupBy("leaf", "part").cogroup(trees.groupBy("leaf", "part"))
+             .applyInArrow(route, "vec_id long, leaf long"))
+    leaves = (placed.join(large, "leaf", "left_anti").select("vec_id", "leaf").unionByName(finer)
+              .groupBy("vec_id").agg(F.collect_set("leaf").alias("leaves")))
+    return routed.drop("leaves").join(leaves, "vec_id").checkpoint(eager=True)
+
+
 def _met_before(leaves: list[list[int]], leaf: int) -> np.ndarray:
     """Which pairs share a leaf that comes before this one."""
     rows = np.repeat(np.arange(len(leaves)), [len(own) for own in leaves])
@@ -138,14 +200,13 @@ def _compare(forest: Forest, usable: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("vec_id"), batch.column("copies"),
                      pa.array([v.tobytes() for v in values.astype(kind)], pa.binary()),
-                     pa.array(forest.leaves(_unit(values)), pa.list_(pa.int32()))],
+                     pa.array(forest.leaves(_unit(values)), pa.list_(pa.int64()))],
                     ["vec_id", "copies", "vector", "leaves"])
 
     def compare(key, table):
         leaf, one, other = (int(k.as_py()) for k in key)
         ids, own = table.column("vec_id").to_numpy(), table.column("own").to_numpy()
-        unit = _unit(np.frombuffer(b"".join(table.column("vector").to_pylist()), kind)
-                     .reshape(len(ids), -1))
+        unit = _unpacked(table, kind)
         links = unit @ unit.T >= MIN_COSINE
         np.fill_diagonal(links, False)
         if one != other:
@@ -154,8 +215,10 @@ def _compare(forest: Forest, usable: DataFrame) -> DataFrame:
         n = links @ table.column("copies").to_numpy()
         return pa.table({"vec_id": ids[n > 0], "other": ids[_reached(links)][n > 0], "n": n[n > 0]})
 
-    routed = (usable.mapInArrow(route, "vec_id long, copies long, vector binary, leaves array<int>")
+    routed = (usable.mapInArrow(route, "vec_id long, copies long, vector binary, leaves array<long>")
               .checkpoint(eager=True))
+    while (finer := _split_again(routed, kind)) is not None:
+        routed = finer
     sizes = (routed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count()
              .select("leaf", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
     placed = (routed.withColumn("leaf", F.explode("leaves")).join(sizes, "leaf")

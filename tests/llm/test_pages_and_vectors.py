@@ -73,3 +73,35 @@ def test_vectors_of_several_lengths_and_usual_widths(spark):
         assert (found <= links.sum(axis=1)).all() and found.sum() >= 0.9 * links.sum() > 300
         start += len(vectors)
     assert got[start].n_links == 1 and got[start + 1].component_id == start
+
+
+def test_large_leaves_are_split_until_they_are_small(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    base = rng.standard_normal((5000, 48))
+    near = base[:500] + 0.15 * rng.standard_normal((500, 48))
+    group = base[0] + 0.01 * rng.standard_normal((700, 48))  # near copies that no split parts
+    vectors = np.concatenate((base, near, group))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())],
+                                  "vec_id long, embedding array<double>")
+    for name, value in {"FIT_VECTORS": 40, "LEAF_VECTORS": 200, "LARGE_LEAF": 600, "PART": 500}.items():
+        monkeypatch.setattr(vector_forest, name, value)
+    rounds, split = [], vector_forest._split_again
+
+    def watched(routed, kind):
+        sizes = {r.leaf: r["count"] for r in routed.selectExpr("explode(leaves) AS leaf")
+                 .groupBy("leaf").count().collect()}
+        rounds.append(sizes)
+        return split(routed, kind)
+
+    monkeypatch.setattr(vector_forest, "_split_again", watched)
+    got = {r.vec_id: r for r in vector_forest.near_vectors(table).collect()}
+    assert len(rounds) > 1 and max(rounds[0].values()) > 600
+    assert max(size for leaf, size in rounds[-1].items() if leaf >= 0) <= 600
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = unit @ unit.T >= vector_forest.MIN_COSINE
+    np.fill_diagonal(links, False)
+    found = np.array([got[i].n_links for i in range(len(vectors))])
+    assert (found <= links.sum(axis=1)).all()
+    assert found[5500:].min() >= 699
+    pairs = np.arange(1, 500)[links[np.arange(1, 500), np.arange(5001, 5500)]]
+    assert len(pairs) > 400 and (found[pairs] > 0).mean() >= 0.9
