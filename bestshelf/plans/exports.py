@@ -23,6 +23,7 @@ from bestshelf.sources.tables import export_rows
 LATE_SECONDS = 3600
 LISTING_TEXT = E.LISTING_TEXT
 DEFAULT_AS_OF = "2024-04-01 00:00:00"
+DEFAULT_KEEP_FROM = "2024-04-15"
 DEFAULT_LAKE_ROOT = "shop_lake"
 
 
@@ -122,6 +123,15 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_upkeep.read_compact_lake(spark, f"{run}/compact")
 
 
+def thin_old_snapshots(spark: SparkSession, data_dir: str, keep_from: str = DEFAULT_KEEP_FROM) -> DataFrame:
+    """Land the exports, then archive all but each day's last snapshot of days before ``keep_from``."""
+    prepare(spark)
+    run = new_run_dir(spark, "thin-lake")
+    L.write_lake(E.landed_rows(export_rows(spark, data_dir)), f"{run}/lake", new=True)
+    lake_upkeep.archive_old_snapshots(spark, f"{run}/lake", f"{run}/archive", keep_from)
+    return lake_upkeep.read_thinned_lake(spark, f"{run}/lake", f"{run}/archive")
+
+
 def lake_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lake partition: rows and null counts of the listing columns."""
     prepare(spark)
@@ -376,6 +386,12 @@ FROM ({LANDED_LINES_SQL})
 
 READ_PARQUET_TABLE_SQL = LAND_CSV_EXPORTS_SQL
 
+THIN_OLD_SNAPSHOTS_SQL = f"""
+SELECT *, year || '-' || month || '-' || day < '{DEFAULT_KEEP_FROM}'
+          AND hour || minute < max(hour || minute) OVER (PARTITION BY dataset, year, month, day) AS archived
+FROM ({LAND_CSV_EXPORTS_SQL})
+"""
+
 LAKE_PARTITION_INVENTORY_SQL = f"""
 SELECT dataset, year, month, day, hour, minute, count(*) AS rows,
        count(*) - count(rank) AS null_rank, count(*) - count(name) AS null_name,

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bestshelf.operators import digests, lake, lake_upkeep
+from bestshelf.plans import exports
+from compare import assert_same_rows, duck
 
 
 def _files(root):
@@ -110,3 +112,38 @@ def test_digests_tell_nulls_places_and_copies_apart(spark):
                   [(None, None, "x"), ("1", "x", "y"), ("2", None, "z"), ("3", "a", "b")]) == {
         None: "changed", "1": "changed", "2": "changed", "3": "extra"}
     assert states([("1", "x", None), ("1", "y", "y")], [("1", "y", "y"), ("1", "x", None)]) == {"1": "same"}
+
+
+def test_old_snapshots_are_archived_once_and_nothing_is_lost(spark, minute_lake, tmp_path):
+    archive, before = f"{tmp_path}/archive", _files(minute_lake)
+    want = sorted(map(tuple, lake.read_lake(spark, minute_lake).collect()))
+    retired = lake_upkeep.archive_old_snapshots(spark, minute_lake, archive, "2024-04-01")
+    assert sorted((r.dataset, r.month, r.day, r.minute) for r in retired.collect()) == [
+        (d, "03", day, "00") for d in ("a.b", "c d") for day in ("01", "31")]
+    folders = {r.folder.removeprefix("file:").replace("%20", " ") for r in retired.collect()}
+    assert folders <= {os.path.dirname(path) for path in before} and len(folders) == 4
+    rows = lake_upkeep.read_thinned_lake(spark, minute_lake, archive).collect()
+    assert sorted(tuple(r)[:-1] for r in rows) == want
+    assert all(r.archived == (r.month == "03" and r.minute == "00") for r in rows)
+    written = _files(archive)
+    lake_upkeep.archive_old_snapshots(spark, minute_lake, archive, "2024-04-01")
+    assert _files(archive) == written and _files(minute_lake) == before
+
+    # A snapshot landed anew is archived anew, and a later day may be thinned as well.
+    changed = (lake.read_lake(spark, minute_lake, dataset="c d", day="2024-03-31").where("minute = '00'")
+               .withColumn("name", F.lit("new")).checkpoint())
+    lake.write_lake(changed, minute_lake)
+    lake_upkeep.archive_old_snapshots(spark, minute_lake, archive, "2024-05-01")
+    rows = lake_upkeep.read_thinned_lake(spark, minute_lake, archive)
+    assert rows.where("archived AND name = 'new'").count() == 3 and rows.count() == len(want)
+    assert rows.where("archived").count() == len(want) // 2
+
+
+def test_nothing_to_archive(spark, minute_lake, tmp_path):
+    lake_upkeep.archive_old_snapshots(spark, minute_lake, f"{tmp_path}/archive", "2024-03-01")
+    rows = lake_upkeep.read_thinned_lake(spark, minute_lake, f"{tmp_path}/archive")
+    assert rows.where("NOT archived").count() == lake.read_lake(spark, minute_lake).count()
+
+
+def test_thinned_lake_of_the_exports(spark, sf001):
+    assert_same_rows(exports.thin_old_snapshots(spark, sf001), duck(sf001), exports.THIN_OLD_SNAPSHOTS_SQL)
