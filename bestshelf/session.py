@@ -17,9 +17,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
-    # Pages carry up to ~100 KB of HTML each; keep Arrow batches small so a
-    # batch handed to the extractor stays a few MB.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Pages carry up to ~100 KB of HTML each.  A limit in bytes keeps batches of
+    # them small and leaves those of narrow rows, also in the caller's jobs, large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
@@ -39,10 +39,6 @@ def build_session(master: str = "local[*]", app_name: str = "bestshelf",
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
     for key, value in SESSION_DEFAULTS.items():
-        if key == "spark.sql.execution.arrow.maxRecordsPerBatch":
-            current = spark.conf.get(key, None)
-            if current is not None and int(current) <= int(value):
-                continue
         spark.conf.set(key, value)
     return spark
 
