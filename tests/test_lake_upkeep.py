@@ -147,3 +147,35 @@ def test_nothing_to_archive(spark, minute_lake, tmp_path):
 
 def test_thinned_lake_of_the_exports(spark, sf001):
     assert_same_rows(exports.thin_old_snapshots(spark, sf001), duck(sf001), exports.THIN_OLD_SNAPSHOTS_SQL)
+
+
+def _last_job(spark):
+    spark.range(1).count()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+
+def test_a_lake_of_many_minutes_is_listed_without_a_job_for_each_hour(spark, minute_lake, tmp_path):
+    (first, *_) = sorted(_files(minute_lake))
+    for hour in range(34):
+        for minute in range(34):
+            folder = (f"{tmp_path}/many/year=2024/month=03/day={1 + hour // 24:02}/hour={hour % 24:02}"
+                      f"/minute={minute:02}/dataset=d")
+            os.makedirs(folder)
+            os.link(first, f"{folder}/part-0.parquet")
+    before = _last_job(spark)
+    lake.read_lake(spark, f"{tmp_path}/many")
+    assert _last_job(spark) - before < 10
+
+
+def test_names_of_datasets_survive_the_lake(spark, tmp_path):
+    names = ("a+b %41=c", "한 글:x", None)
+    rows = [(name, "2024", "03", "01", "10", minute, 1, 0, 1, "x", "1", None)
+            for name in names for minute in ("00", "01")]
+    schema = ", ".join(f"{c} {lake.LAKE_SCHEMA[c].dataType.simpleString()}" for c in lake.EXPORT_LAKE_COLUMNS)
+    root = f"{tmp_path}/a lake+%41"
+    lake.write_lake(spark.createDataFrame(rows, schema), root, new=True)
+    assert sorted(map(tuple, lake.read_lake(spark, root).collect()), key=repr) == sorted(rows, key=repr)
+    one = lake.read_lake(spark, root, dataset=names[0], day="2024-03-01")
+    assert [row.dataset for row in one.collect()] == [names[0]] * 2
+    assert sorted(map(str, (row.dataset for row in lake.footer_audit(spark, root).collect()))) == sorted(
+        map(str, names * 2))
