@@ -42,3 +42,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(data_root(), "sf0.1")

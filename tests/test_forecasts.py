@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import datetime
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from bestshelf.plans import analytics, forecasts
 from compare import duck
-from conftest import data_root
 
 CUTOFF = datetime.datetime(2024, 4, 15)
 
@@ -24,10 +22,9 @@ def _forecast(spark, history):
             for r in forecasts.expected_ranks(ranks, forecasts.CUTOFF).collect()}
 
 
-def test_forecasts_beat_last_and_mean_ranks(spark):
-    folder = os.path.join(data_root(), "sf0.1")
-    found = forecasts.forecast_ranks(spark, folder).toPandas()
-    con = duck(folder)
+def test_forecasts_beat_last_and_mean_ranks(spark, sf01):
+    found = forecasts.forecast_ranks(spark, sf01).toPandas()
+    con = duck(sf01)
     con.register("found", found)
     ranks = f"""SELECT dataset, export_minute, name, min(rank) AS rank
         FROM ({analytics.LANDED_SNAPSHOT_ROWS_SQL}) WHERE name IS NOT NULL AND rank IS NOT NULL GROUP BY ALL"""
