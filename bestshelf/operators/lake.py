@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from bestshelf.operators import parquet_footers
 from bestshelf.operators.exports import LAKE_COLUMNS, PARTITION_COLUMNS
+from bestshelf.operators.sinks import PARQUET_FILES
 
 cloudpickle.register_pickle_by_value(sys.modules[parquet_footers.__name__])
 
@@ -137,7 +138,7 @@ def write_lake(rows: DataFrame, root: str, copy_root: str | None = None,
         for target in ([root] if copy_root is None else [root, copy_root]):
             (data.write.mode("errorifexists" if new else "overwrite")
              .option("partitionOverwriteMode", "static" if new else "dynamic")
-             .option("compression", "snappy")
+             .options(**PARQUET_FILES)
              .partitionBy(*LAKE_PARTITIONS)
              .parquet(target))
     finally:

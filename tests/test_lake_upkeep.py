@@ -58,6 +58,12 @@ def minute_lake(spark, tmp_path):
     return f"{tmp_path}/lake"
 
 
+def test_lake_files_come_without_checksum_files(minute_lake):
+    names = [name for _, _, names in os.walk(minute_lake) for name in names]
+    assert sum(name.endswith(".parquet") for name in names) == 12
+    assert not [name for name in names if name.endswith(".crc")]
+
+
 def test_compaction_keeps_rows_and_makes_few_files(spark, minute_lake, tmp_path, monkeypatch):
     want = sorted(map(tuple, lake.read_lake(spark, minute_lake).collect()))
     lake_upkeep.compact_lake(spark, minute_lake, f"{tmp_path}/compact/lake")
