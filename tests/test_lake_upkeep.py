@@ -173,6 +173,19 @@ def test_a_lake_of_many_minutes_is_listed_without_a_job_for_each_hour(spark, min
     assert _last_job(spark) - before < 10
 
 
+def test_a_bare_lake_of_many_minutes_is_listed_without_a_job_for_each_hour(spark, minute_lake, tmp_path):
+    (first, *_) = sorted(_files(minute_lake))
+    for hour in range(34):
+        for minute in range(34):
+            folder = f"{tmp_path}/bare/2024/03/{1 + hour // 24:02}/{hour % 24:02}/{minute:02}"
+            os.makedirs(folder)
+            os.link(first, f"{folder}/d.snappy.parquet")
+    before = _last_job(spark)
+    files = lake.footer_audit(spark, f"{tmp_path}/bare")
+    assert _last_job(spark) - before < 10
+    assert files.select("minute_path").distinct().count() == 34 * 34
+
+
 def test_names_of_datasets_survive_the_lake(spark, tmp_path):
     names = ("a+b %41=c", "한 글:x", None)
     rows = [(name, "2024", "03", "01", "10", minute, 1, 0, 1, "x", "1", None)
