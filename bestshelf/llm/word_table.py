@@ -31,6 +31,8 @@ from bestshelf.sources.tables import read_table
 BLOCK_CHARS = 16_000_000
 #: Documents put together or decoded at once, so that a worker holds few texts.
 DOCUMENTS = 250
+#: Words encoded at once: what the tokenizer returns for a word takes far more room than its ids.
+WORDS = 5_000
 
 
 def _pack_numbers(values: np.ndarray) -> bytes:
@@ -53,8 +55,9 @@ def _unpack_words(packed: bytes) -> list[str]:
 
 
 def _encode_words(words: list[str], spec: str) -> list[list[int]]:
-    encoded = load_tokenizer(spec).encode_batch_fast(words, add_special_tokens=False)
-    return [e.ids for e in encoded]
+    encode = load_tokenizer(spec).encode_batch_fast
+    return [e.ids for start in range(0, len(words), WORDS)
+            for e in encode(words[start:start + WORDS], add_special_tokens=False)]
 
 
 def _pack_ids(ids: list[list[int]]) -> bytes:
