@@ -14,7 +14,7 @@ Per micro-batch:
    already in the table (a file may arrive over several batches), deduplicated
    by line number;
 3. the rows are checkpointed (cutting lineage from the table being
-   replaced), written with dynamic partition overwrite, and the new state
+   replaced), written over their groups' partitions, and the new state
    replaces the one before the last, so that two versions exist at most and a
    stop while writing one leaves the other.
 
@@ -41,14 +41,14 @@ class WinnerMerge:
     """Keeps ``table`` equal to the lines of each group's winning file."""
 
     def __init__(self, spark: SparkSession, table: str, state: str, group, order,
-                 to_rows, read_rows, partition_by, row_key):
+                 to_rows, read_rows, write_rows, partition_by, row_key):
         self.spark = spark
-        self.table = table
         self.state = state
         self.group = list(group)
         self.order = list(order)
         self.to_rows = to_rows
         self.read_rows = read_rows
+        self.write_rows = write_rows
         self.partition_by = list(partition_by)
         self.row_key = list(row_key)
 
@@ -89,8 +89,7 @@ class WinnerMerge:
                 rows = rows.unionByName(old.join(self.to_group_keys(kept), self.group_keys(),
                                                  "left_semi"))
         rows = rows.dropDuplicates(self.row_key).checkpoint(eager=True)
-        write_snappy_parquet(L.spread_for_write(rows, "line_no", self.partition_by), self.table,
-                             partition_by=self.partition_by)
+        self.write_rows(rows)
         version = winners.withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)})
         write_snappy_parquet(version, self.state, partition_by=("slot",))
 
@@ -111,7 +110,8 @@ def landing_merge(spark: SparkSession, lake_root: str, state: str) -> WinnerMerg
 
     return WinnerMerge(spark, lake_root, state, group=("dataset", "export_minute"),
                        order=("file_modified_at",), to_rows=E.lake_rows,
-                       read_rows=read_rows, partition_by=L.LAKE_PARTITIONS,
+                       read_rows=read_rows, write_rows=lambda rows: L.write_lake(rows, lake_root),
+                       partition_by=L.LAKE_PARTITIONS,
                        row_key=("dataset", *E.PARTITION_COLUMNS, "line_no"))
 
 
@@ -131,9 +131,12 @@ def latest_listings_merge(spark: SparkSession, table: str, state: str) -> Winner
     def read_rows():
         return read_current(spark, table) if L.path_exists(spark, table) else None
 
+    def write_rows(rows):
+        write_snappy_parquet(L.spread_for_write(rows, "line_no", ("dataset",)), table, partition_by=("dataset",))
+
     return WinnerMerge(spark, table, state, group=("dataset",),
                        order=("export_minute", "file_modified_at"), to_rows=current_rows,
-                       read_rows=read_rows, partition_by=("dataset",),
+                       read_rows=read_rows, write_rows=write_rows, partition_by=("dataset",),
                        row_key=("dataset", "line_no"))
 
 

@@ -198,3 +198,33 @@ def test_names_of_datasets_survive_the_lake(spark, tmp_path):
     assert [row.dataset for row in one.collect()] == [names[0]] * 2
     assert sorted(map(str, (row.dataset for row in lake.footer_audit(spark, root).collect()))) == sorted(
         map(str, names * 2))
+
+
+def test_partitions_are_replaced_whole_whatever_files_they_hold(spark, minute_lake, monkeypatch):
+    rows = lake.read_lake(spark, minute_lake)
+    one = rows.where("dataset = 'a.b' AND month = '03' AND day = '01' AND minute = '00'").checkpoint()
+    kept = {p: t for p, t in _files(minute_lake).items() if "/day=01/hour=10/minute=00/dataset=a.b/" not in p}
+    (one.withColumn("name", F.lit("left by another writer")).write.mode("append")
+     .partitionBy(*lake.LAKE_PARTITIONS).parquet(minute_lake))
+    lake.write_lake(one, minute_lake)
+    landed = lake.read_lake(spark, minute_lake)
+    assert landed.count() == landed.where("name = 'same'").count() == 36
+    monkeypatch.setattr(lake, "ROWS_PER_FILE", 2)
+    numbers = one.withColumn("line_no", F.explode(F.array(*map(F.lit, (-1, 0, 1, 2, 5, None))))).checkpoint()
+    for _ in range(2):
+        lake.write_lake(numbers, minute_lake)
+        assert lake.read_lake(spark, minute_lake).count() == 33 + 18
+    lake.write_lake(one, minute_lake)
+    assert lake.read_lake(spark, minute_lake).count() == 36
+    assert {p: t for p, t in _files(minute_lake).items() if p in kept} == kept
+
+
+def test_writing_a_lake_on_a_local_disk_starts_no_process_for_each_file(spark, tmp_path, monkeypatch):
+    rows = [("d", "2024", "03", "01", "10", f"{m:02}", 1, 0, 1, "x", "1", None) for m in range(60)]
+    schema = ", ".join(f"{c} {lake.LAKE_SCHEMA[c].dataType.simpleString()}" for c in lake.EXPORT_LAKE_COLUMNS)
+    monkeypatch.setattr(lake, "_write_partitions", None)  # Spark's writer would start them
+    for new in (True, False):
+        lake.write_lake(spark.createDataFrame(rows, schema), f"{tmp_path}/lake", new=new)
+        assert lake.read_lake(spark, f"{tmp_path}/lake").count() == len(_files(f"{tmp_path}/lake")) == 60
+    with pytest.raises(FileExistsError):
+        lake.write_lake(spark.createDataFrame(rows, schema), f"{tmp_path}/lake", new=True)
