@@ -159,13 +159,14 @@ def write_lake(rows: DataFrame, root: str, copy_root: str | None = None,
 
     On a local disk Spark's writer starts a process for every file and folder, which a lake
     of minutes can't afford.  There, tasks write a partition's one file themselves and swap
-    it in.  Spark replaces partitions that need several files or hold other files.
+    it in.  Spark replaces partitions that need several files or hold other files.  Rows are
+    sorted by a hash of their partition first, as the texts of most partitions begin alike.
     """
     spark = rows.sparkSession
     work_dir(spark)
     order_col = "line_no" if "line_no" in columns else "row_index"
     data = (spread_for_write(rows.select(*map(quoted, columns)), order_col)
-            .sortWithinPartitions(*LAKE_PARTITIONS, order_col).persist(StorageLevel.MEMORY_AND_DISK))
+            .sortWithinPartitions(F.xxhash64(*LAKE_PARTITIONS), *LAKE_PARTITIONS, order_col).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         large = data.where(line_bucket(order_col) != 0).select(*LAKE_PARTITIONS).distinct().checkpoint()
         small = data if large.isEmpty() else (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,20 @@ def test_sample_is_layout_independent(spark, sf001):
     for r in per:
         n = r["count"]
         assert abs(got.get(r["dataset"], 0) - 0.01 * n) <= 3 * (0.01 * 0.99 * n) ** 0.5 + 1
+
+
+def test_paths_are_read_once_for_each_file(spark):
+    """Dataset and minute come with the file that lands; lines don't take them from paths again."""
+    from bestshelf.operators import exports as E
+    written = datetime(2024, 3, 1, 10, 5)
+    rows = spark.createDataFrame(
+        [(f"data/c{c}/20240301-1000/shop a.csv", written, n, str(n - 1), str(n), f"name {c}", "1", "1")
+         for c in (1, 2) for n in (1, 2, 2)],
+        "file_path string, file_modified_at timestamp, line_no long, index_text string, rank string, "
+        "name string, original_price string, sale_price string")
+    landed = E.landed_lines(rows)
+    above_the_join = landed._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "regexp_extract" not in above_the_join
+    found = landed.select("dataset", "line_no", "name", "export_minute").collect()
+    assert sorted(tuple(r)[:3] for r in found) == [("shop a", 1, "name 2"), ("shop a", 2, "name 2")]
+    assert all(r.export_minute is not None for r in found)
