@@ -188,6 +188,20 @@ def write_lake(rows: DataFrame, root: str, copy_root: str | None = None,
         data.unpersist()
 
 
+def _read_folders(spark: SparkSession, folders, columns) -> DataFrame:
+    values = T.StructType([f for f in lake_schema(columns) if f.name not in LAKE_PARTITIONS])
+    df = (spark.read.schema(values).option("recursiveFileLookup", "true")
+          .option("pathGlobFilter", "*.parquet").parquet(*folders))
+    return df.select(*values.names, *folder_values(decoded(F.col("_metadata.file_path"))))
+
+
+def read_lake_days(spark: SparkSession, root: str, days) -> DataFrame:
+    """The rows of some days, each a (year, month, day) that the lake holds; others aren't listed."""
+    names = LAKE_PARTITIONS[:3]
+    folders = [f"{root}/{lake_files.partition_folder(names, day)}/hour=*" for day in days]
+    return _read_folders(spark, folders, EXPORT_LAKE_COLUMNS).select(*EXPORT_LAKE_COLUMNS)
+
+
 def read_lake(spark: SparkSession, root: str, dataset: str | None = None,
               day: str | None = None, columns=EXPORT_LAKE_COLUMNS) -> DataFrame:
     """Read the lake with its declared schema, optionally one dataset and/or UTC day.
@@ -195,10 +209,7 @@ def read_lake(spark: SparkSession, root: str, dataset: str | None = None,
     ``day`` is 'YYYY-MM-DD'; with both restrictions other files are never opened.  Files
     that are not Parquet and folders starting with '_' or '.' are skipped.
     """
-    values = T.StructType([f for f in lake_schema(columns) if f.name not in LAKE_PARTITIONS])
-    df = (spark.read.schema(values).option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.parquet").parquet(listed_from(spark, root)))
-    df = df.select(*values.names, *folder_values(decoded(F.col("_metadata.file_path"))))
+    df = _read_folders(spark, [listed_from(spark, root)], columns)
     if dataset is not None:
         df = df.where(F.col("dataset") == F.lit(dataset))
     if day is not None:

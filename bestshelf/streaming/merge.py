@@ -61,11 +61,8 @@ class WinnerMerge:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         work_dir(self.spark)
-        lines = E.with_file_columns(E.distinct_lines(batch))
-        files = (lines.groupBy("file_path")
-                 .agg(F.max("file_modified_at").alias("file_modified_at"),
-                      F.first("dataset").alias("dataset"),
-                      F.first("export_minute").alias("export_minute")))
+        files = E.with_file_columns(
+            batch.groupBy("file_path").agg(F.max("file_modified_at").alias("file_modified_at"))).checkpoint()
         cols = [*self.group, *[c for c in self.order if c not in self.group], "file_path"]
         cols = list(dict.fromkeys(cols))
         state = self._state()
@@ -79,15 +76,16 @@ class WinnerMerge:
                                 F.col("w.file_path").alias("file_path"))
         winners = winners.checkpoint(eager=True)
         touched = winners.join(files.select("file_path"), "file_path", "left_semi")
-        new_rows = self.to_rows(lines.join(touched.select("file_path"), "file_path", "left_semi"))
+        new_rows = self.to_rows(E.distinct_lines(batch).join(
+            touched.select("file_path", "dataset", "export_minute"), "file_path"))
         rows = new_rows
         if state is not None:
             kept = touched.join(state.select(*self.group, "file_path"),
                                 [*self.group, "file_path"], "left_semi")
-            old = self.read_rows()
+            groups = self.to_group_keys(kept).checkpoint()
+            old = self.read_rows(groups)
             if old is not None:
-                rows = rows.unionByName(old.join(self.to_group_keys(kept), self.group_keys(),
-                                                 "left_semi"))
+                rows = rows.unionByName(old.join(groups, self.group_keys(), "left_semi"))
         rows = rows.dropDuplicates(self.row_key).checkpoint(eager=True)
         self.write_rows(rows)
         version = winners.withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)})
@@ -105,8 +103,10 @@ class WinnerMerge:
 def landing_merge(spark: SparkSession, lake_root: str, state: str) -> WinnerMerge:
     """Lake landing: per (dataset, folder minute) the latest-written file wins."""
 
-    def read_rows():
-        return L.read_lake(spark, lake_root) if L.path_exists(spark, lake_root) else None
+    def read_rows(groups):
+        # Only days that the batch adds to are listed and read, however large the lake is.
+        days = [tuple(row) for row in groups.select("year", "month", "day").distinct().toLocalIterator()]
+        return L.read_lake_days(spark, lake_root, days) if days else None
 
     return WinnerMerge(spark, lake_root, state, group=("dataset", "export_minute"),
                        order=("file_modified_at",), to_rows=E.lake_rows,
@@ -128,7 +128,7 @@ def current_rows(lines: DataFrame) -> DataFrame:
 def latest_listings_merge(spark: SparkSession, table: str, state: str) -> WinnerMerge:
     """Current listings: per dataset the newest snapshot, then the landing's file rule."""
 
-    def read_rows():
+    def read_rows(groups):
         return read_current(spark, table) if L.path_exists(spark, table) else None
 
     def write_rows(rows):
